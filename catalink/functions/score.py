@@ -42,10 +42,62 @@ def _ratio(common: Column, len_u: Column, len_v: Column) -> Column:
     )
 
 
+def token_set_parts(a: Column | str, b: Column | str) -> list[Column]:
+    """The intermediate columns of the score: ``_ts_i`` (sorted intersection),
+    ``_ts_a`` and ``_ts_b`` (sorted remainders), joined by spaces, plus the
+    LCS length of the two remainders as ``_ts_lcs``.
+
+    Adding them as columns first lets the score reuse each string instead of
+    re-deriving it in every branch.
+    """
+    a, b = _col(a), _col(b)
+    rest_a = F.array_join(F.array_except(a, b), " ")
+    rest_b = F.array_join(F.array_except(b, a), " ")
+    return [
+        F.array_join(F.array_intersect(a, b), " ").alias("_ts_i"),
+        rest_a.alias("_ts_a"),
+        rest_b.alias("_ts_b"),
+        F.when(F.size(a) == 0, F.lit(-1)).when(F.size(b) == 0, F.lit(-1)).otherwise(F.lit(0)).alias("_ts_empty"),
+    ]
+
+
+def _score_from_parts(null_input: Column) -> Column:
+    i, ra, rb = F.col("_ts_i"), F.col("_ts_a"), F.col("_ts_b")
+    li, la, lb = F.length(i), F.length(ra), F.length(rb)
+    lx = li + la + F.when((li > 0) & (la > 0), 1).otherwise(0)
+    ly = li + lb + F.when((li > 0) & (lb > 0), 1).otherwise(0)
+    both = (la > 0) & (lb > 0)
+    lcs_rest = F.col("_ts_lcs")
+    common_xy = F.when(both & (li > 0), li + 1 + lcs_rest).when(li > 0, li).otherwise(lcs_rest)
+    best = F.greatest(_ratio(li, li, lx), _ratio(li, li, ly), _ratio(common_xy, lx, ly))
+    return (
+        F.when(null_input, F.lit(None).cast("int"))
+        .when(F.col("_ts_empty") < 0, F.lit(0))
+        .otherwise(F.bround(best, 0).cast("int"))
+    )
+
+
+def add_token_set_score(df, a: str, b: str, out: str = "score"):
+    """``df`` with column ``out``: the token-set score of token-array columns
+    ``a`` and ``b`` (null when either is null, 0 when either is empty)."""
+    cols = df.columns
+    staged = df.select("*", *token_set_parts(a, b))
+    # Python UDF arguments are evaluated for every row, so hand it empty
+    # strings unless both remainders exist.
+    both = (F.length("_ts_a") > 0) & (F.length("_ts_b") > 0)
+    staged = staged.withColumn(
+        "_ts_lcs",
+        lcs_length_udf(F.when(both, F.col("_ts_a")).otherwise(F.lit("")), F.when(both, F.col("_ts_b")).otherwise(F.lit(""))),
+    )
+    null_input = F.col(a).isNull() | F.col(b).isNull()
+    return staged.select(*[F.col(c) for c in cols], _score_from_parts(null_input).alias(out))
+
+
 def token_set_score_from_tokens(a: Column | str, b: Column | str) -> Column:
-    """Score from two token arrays as built by :func:`credit_tokens`.
+    """Score from two token arrays as a single column expression.
 
-    Null when either array is null; 0 when either is empty.
+    Prefer :func:`add_token_set_score` on large inputs; this form repeats
+    the intermediate strings inside one expression.
     """
     a, b = _col(a), _col(b)
     inter = F.array_join(F.array_intersect(a, b), " ")
@@ -54,8 +106,6 @@ def token_set_score_from_tokens(a: Column | str, b: Column | str) -> Column:
     li, la, lb = F.length(inter), F.length(rest_a), F.length(rest_b)
     lx = li + la + F.when((li > 0) & (la > 0), 1).otherwise(0)
     ly = li + lb + F.when((li > 0) & (lb > 0), 1).otherwise(0)
-    # Python UDF arguments are evaluated for every row, so hand it empty
-    # strings unless both remainders exist.
     both = (la > 0) & (lb > 0)
     lcs_rest = lcs_length_udf(
         F.when(both, rest_a).otherwise(F.lit("")), F.when(both, rest_b).otherwise(F.lit(""))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.functions.score import credit_tokens, token_set_score_from_tokens
+from catalink.functions.score import add_token_set_score, credit_tokens
 from catalink.operators.joins import HOT_ROWS, edit_distance_join, skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import MIN_SCORE, exact_title_pairs, score_exact_pairs, select_confident
@@ -56,9 +56,9 @@ def match_fuzzy_title(catalog: DataFrame, assets: DataFrame, max_distance: int =
 
 def with_token_score(fuzzy: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
     """Fuzzy-title rows whose credits reach ``min_score`` by token-set score."""
-    s = token_set_score_from_tokens(credit_tokens("composer"), credit_tokens("writers"))
+    tokens = fuzzy.withColumn("_tc", credit_tokens("composer")).withColumn("_tw", credit_tokens("writers"))
     return (
-        fuzzy.withColumn("score", s)
+        add_token_set_score(tokens, "_tc", "_tw")
         .filter(F.col("score") >= min_score)
         .select("song_id", "asset_id", "title", "asset_title", "composer", "writers", "title_distance", "score")
     )

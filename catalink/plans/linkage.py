@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.functions.score import credit_tokens, token_set_score_from_tokens
+from catalink.functions.score import add_token_set_score, credit_tokens
 from catalink.operators.joins import HOT_ROWS, skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.sources.tables import read_assets, read_catalog
@@ -36,7 +36,7 @@ def score_exact_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, h
     cat = catalog_prepared.withColumn("_tc", credit_tokens("composer"))
     ast = assets_prepared.withColumn("_tw", credit_tokens("writers"))
     pairs = skew_safe_join(cat, ast, ["title"], hot_rows=hot_rows)
-    return pairs.select(*PAIR_COLUMNS, token_set_score_from_tokens("_tc", "_tw").alias("score"))
+    return add_token_set_score(pairs.select(*PAIR_COLUMNS, "_tc", "_tw"), "_tc", "_tw").select(*SCORED_COLUMNS)
 
 
 def match_scored(catalog: DataFrame, assets: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -151,11 +151,8 @@ def distinct_credit_scores(pairs: DataFrame) -> DataFrame:
     """
     both = pairs.filter(F.col("composer").isNotNull() & F.col("writers").isNotNull())
     distinct = both.select("composer", "writers").distinct()
-    return distinct.select(
-        "composer",
-        "writers",
-        token_set_score_from_tokens(credit_tokens("composer"), credit_tokens("writers")).alias("score"),
-    )
+    tokens = distinct.select("composer", "writers", credit_tokens("composer").alias("_tc"), credit_tokens("writers").alias("_tw"))
+    return add_token_set_score(tokens, "_tc", "_tw").select("composer", "writers", "score")
 
 
 def credit_edit_distance(scored: DataFrame) -> DataFrame:

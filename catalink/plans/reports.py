@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.clean import credit_light, title_light
-from catalink.functions.score import credit_tokens, token_set_score_from_tokens
+from catalink.functions.score import add_token_set_score, credit_tokens
 from catalink.operators.joins import skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import MIN_SCORE, OUTCOMES, match_scored, select_confident, with_outcome
@@ -112,7 +112,7 @@ def confident_keys(rows: DataFrame, catalog_prepared: DataFrame, min_score: int
     keys = rows.filter(F.col("writers").isNotNull()).select("title", "writers").distinct()
     cat = catalog_prepared.filter(F.col("composer").isNotNull()).withColumn("_tc", credit_tokens("composer"))
     pairs = skew_safe_join(cat, keys.withColumn("_tw", credit_tokens("writers")), ["title"])
-    scored = pairs.withColumn("_s", token_set_score_from_tokens("_tc", "_tw"))
+    scored = add_token_set_score(pairs, "_tc", "_tw", "_s")
     return scored.filter(F.col("_s") >= min_score).select("title", "writers").distinct()
 
 
