@@ -119,8 +119,9 @@ def parsed_records(file_lines: DataFrame) -> DataFrame:
     return data.withColumn("bad", bad).drop("_broken")
 
 
-def validate_files(file_lines: DataFrame) -> DataFrame:
-    """Per delivered file: kind, lines, header check, records, bad and good records."""
+def validate_files(file_lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per delivered file: kind, lines, header check, records, bad and good
+    records. ``records`` are the parsed records if already at hand."""
     lines = file_lines.select("file_name", "line_no", F.regexp_replace("line", "\r\\z", "").alias("line")).dropDuplicates(
         ["file_name", "line_no"]
     )
@@ -129,7 +130,8 @@ def validate_files(file_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.max(F.when(F.col("line_no") == 1, F.col("line").isin(*EXPECTED_HEADERS))).alias("header_ok"),
     )
-    recs = parsed_records(file_lines).groupBy("file_name").agg(
+    records = parsed_records(file_lines) if records is None else records
+    recs = records.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum(F.col("bad").cast("long")).alias("n_bad")
     )
     out = per_file.join(recs, "file_name", "left").select(
@@ -214,17 +216,24 @@ def run_parse_with_na_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return null_tokens(rows, ["song_id", "iswc", "title", "composer"])
 
 
-def run_delivered_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = _lines(spark, base_dir)
-    out = fresh_dir(spark, "file-validation")
-    quarantine(parsed_records(lines)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    validation = validate_files(lines)
-    validation.write.mode("overwrite").parquet(f"{out}/validation")
-    result = spark.read.parquet(f"{out}/validation")
+def delivered_file_validation(file_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Validate delivered files: stage the parsed records once, write the bad
+    ones to ``out_dir/quarantine`` and the per-file report to
+    ``out_dir/validation``, then fail if any header is wrong."""
+    spark = file_lines.sparkSession
+    parsed_records(file_lines).write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    quarantine(records).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    validate_files(file_lines, records).write.mode("overwrite").parquet(f"{out_dir}/validation")
+    result = spark.read.parquet(f"{out_dir}/validation")
     check_headers(result)
     return result
 
 
+def run_delivered_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivered_file_validation(_lines(spark, base_dir), fresh_dir(spark, "file-validation"))
+
+
 def run_catalog_first_column_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_column_key(parsed_records(_lines(spark, base_dir)))
 

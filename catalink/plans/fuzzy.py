@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.score import add_token_set_score, credit_tokens
-from catalink.operators.joins import HOT_ROWS, edit_distance_join, skew_safe_join
+from catalink.operators.joins import HOT_ROWS, edit_distance_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import MIN_SCORE, exact_title_pairs, score_exact_pairs, select_confident
 from catalink.sources.tables import read_assets, read_catalog, read_table
@@ -35,9 +35,12 @@ def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, ma
     """Song and asset rows whose titles are within ``max_distance`` edits,
     with the credit edit distance; optionally only close credits."""
     tp = title_pairs(catalog_prepared, assets_prepared, max_distance, hot_rows)
-    songs = skew_safe_join(catalog_prepared, tp, ["title"], hot_rows=hot_rows)
+    # Title pairs are distinct per (title, asset_title), so these two joins
+    # are many-to-one per pair; a title with many rows is split at run time
+    # by adaptive skew-join handling rather than by salting.
+    songs = catalog_prepared.join(tp, "title")
     assets = assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
-    rows = skew_safe_join(songs, assets, ["asset_title"], hot_rows=hot_rows)
+    rows = songs.join(assets, "asset_title")
     out = rows.select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers",
         F.col("title_distance").cast("int"),
