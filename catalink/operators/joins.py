@@ -1,14 +1,25 @@
 """Joins for record linkage: a skew-safe equi-join and an edit-distance join.
 
 ``skew_safe_join`` is the equi-join every linkage step goes through. Titles
-are heavily skewed (one title can hold a tenth or more of all rows), and a
-plain hash join sends each title to one task, so the task that owns the hot
-title does all of its m*n output alone. Keys whose row count on the large
-side reaches ``hot_rows`` are salted: their large-side rows are spread over
-``ceil(count / hot_rows)`` buckets by a hash of the whole row and their
-small-side rows are copied to every bucket. The hot-key table has at most
-``rows(large) / hot_rows`` entries; it is broadcast only after its size has
-been counted, and shuffle-joined otherwise.
+are heavily skewed (one title can hold a third of all rows), and a plain hash
+join sends each title to one task, so the task that owns the hot title builds
+all of its m*n output alone. The join therefore counts, per key, the rows on
+both sides (two map-side-combined aggregates) and treats a key as hot when
+m*n reaches ``hot_pairs``. A hot key is cut into a grid of a*b buckets: its
+large-side rows are hashed into a groups and copied to the b buckets of their
+group, its small-side rows are hashed into b groups and copied to the a
+buckets of theirs, so every (small, large) pair meets in exactly one bucket
+and each bucket builds about ``hot_pairs`` pairs. The split a:b follows the
+side sizes to keep the copies small. The whole join is one lazy plan; the
+hot-key table is the top ``max_hot_keys`` keys by pair count, so its
+broadcast has a fixed row bound. Keys past that bound, if any, take the
+unsplit path, which is still exact.
+
+The join's shuffle uses an explicit partition count (the session's
+``spark.sql.shuffle.partitions`` unless given): its inputs are often small in
+bytes while its output, and the scoring that follows, is large, so letting
+adaptive execution coalesce it by input bytes would leave the work to a few
+tasks.
 
 ``edit_distance_join`` returns every pair of strings within ``k`` edits
 without comparing all pairs. It uses the partition filter of Pass-Join (Li,
@@ -26,48 +37,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 250_000
-MAX_SALT = 1024
-MAX_BROADCAST_HOT_KEYS = 200_000
+HOT_PAIRS = 2_000_000
+MAX_BUCKETS = 4096
+MAX_HOT_KEYS = 100_000
+
+
+def shuffle_partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_grid(small: DataFrame, large: DataFrame, on: list[str], hot_pairs: int = HOT_PAIRS,
+                 max_buckets: int = MAX_BUCKETS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """``(*on, _a, _b)`` for keys whose pair count m*n reaches ``hot_pairs``:
+    the large side is cut into ``_a`` groups and the small side into ``_b``.
+    The most productive keys first, at most ``max_hot_keys`` of them."""
+    m = small.groupBy(*on).agg(F.count(F.lit(1)).alias("_m"))
+    n = large.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = F.col("_m") * F.col("_n")
+    buckets = F.least(F.ceil(pairs / F.lit(hot_pairs)), F.lit(max_buckets))
+    # a/b close to n/m keeps the copies (n*b + m*a) near their minimum.
+    a = F.least(F.greatest(F.round(F.sqrt(F.col("_buckets") * F.col("_n") / F.col("_m"))), F.lit(1)),
+                F.col("_buckets"), F.col("_n"))
+    return (
+        m.join(n, on, "inner")
+        .filter(pairs >= hot_pairs)
+        .orderBy(pairs.desc())
+        .limit(max_hot_keys)
+        .select(*on, "_m", "_n", buckets.alias("_buckets"))
+        .select(*on, "_m", "_buckets", a.cast("int").alias("_a"))
+        .select(*on, "_a", F.least(F.ceil(F.col("_buckets") / F.col("_a")), F.col("_m")).cast("int").alias("_b"))
+    )
+
+
+def _row_hash(df: DataFrame) -> F.Column:
+    return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
 def skew_safe_join(
     small: DataFrame,
     large: DataFrame,
     on: list[str],
-    hot_rows: int = HOT_ROWS,
-    max_salt: int = MAX_SALT,
-    max_broadcast_keys: int = MAX_BROADCAST_HOT_KEYS,
+    hot_pairs: int = HOT_PAIRS,
+    max_buckets: int = MAX_BUCKETS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``small`` and ``large`` on the columns ``on``.
 
-    Same rows as ``small.join(large, on)``; hot keys of ``large`` are split.
-    Runs one small job to find the hot keys.
+    Same rows as ``small.join(large, on)``; keys with many pairs are split
+    over a grid of buckets.
     """
-    counts = large.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.filter(F.col("_rows") >= hot_rows).select(
-        *on, F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_salt)).cast("int").alias("_n_salt")
+    hot = F.broadcast(hot_key_grid(small, large, on, hot_pairs, max_buckets, max_hot_keys))
+    parts = num_partitions or shuffle_partitions(small.sparkSession)
+    a, b = F.coalesce(F.col("_a"), F.lit(1)), F.coalesce(F.col("_b"), F.lit(1))
+    # large row in group g goes to buckets g*b .. g*b + b-1
+    large_group = F.pmod(_row_hash(large), a)
+    large_side = large.join(hot, on, "left").withColumn(
+        "_bucket", F.explode(F.sequence(large_group * b, large_group * b + b - 1))
+    ).drop("_a", "_b")
+    # small row in group h goes to buckets h, b + h, ..., (a-1)*b + h
+    small_group = F.pmod(_row_hash(small), b)
+    small_side = small.join(hot, on, "left").withColumn(
+        "_bucket", F.explode(F.sequence(small_group, (a - 1) * b + small_group, b.cast("long")))
+    ).drop("_a", "_b")
+    keys = on + ["_bucket"]
+    return (
+        small_side.repartition(parts, *keys)
+        .join(large_side.repartition(parts, *keys), keys, "inner")
+        .drop("_bucket")
     )
-    n_hot = hot.count()
-    if n_hot == 0:
-        return small.join(large, on, "inner")
-    hot_side = F.broadcast(hot) if n_hot <= max_broadcast_keys else hot
-    large_cols = [c for c in large.columns]
-    salted_large = large.join(hot_side, on, "left").withColumn(
-        "_salt",
-        F.when(F.col("_n_salt").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in large_cols]), F.col("_n_salt"))
-        ),
-    ).drop("_n_salt")
-    copied_small = small.join(hot_side, on, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_n_salt").isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col("_n_salt") - 1)
-            )
-        ),
-    ).drop("_n_salt")
-    return copied_small.join(salted_large, on + ["_salt"], "inner").drop("_salt")
 
 
 def _segment_bounds(i: str, length: str, k: int) -> tuple[str, str]:
@@ -139,7 +177,7 @@ def edit_distance_join(
     right_col: str,
     max_distance: int = 2,
     distance_col: str = "distance",
-    hot_rows: int = HOT_ROWS,
+    hot_pairs: int = HOT_PAIRS,
 ) -> DataFrame:
     """Every pair of a distinct left string and a distinct right string within
     ``max_distance`` edits (code points), once, with the distance.
@@ -151,11 +189,14 @@ def edit_distance_join(
     k = max_distance
     if left_col == right_col:
         raise ValueError("left_col and right_col must differ")
-    lstr = left.select(left_col).where(F.col(left_col).isNotNull()).distinct()
-    rstr = right.select(right_col).where(F.col(right_col).isNotNull()).distinct()
+    # Each string expands into many keys and checks, work that is large next
+    # to the strings' bytes, so spread them over the shuffle partitions.
+    parts = shuffle_partitions(left.sparkSession)
+    lstr = left.select(left_col).where(F.col(left_col).isNotNull()).distinct().repartition(parts)
+    rstr = right.select(right_col).where(F.col(right_col).isNotNull()).distinct().repartition(parts)
     lkeys = left_segment_keys(lstr, left_col, k)
     rkeys = right_probe_keys(rstr, right_col, k)
-    cand = skew_safe_join(lkeys, rkeys, ["_len", "_seg_no", "_seg"], hot_rows=hot_rows)
+    cand = skew_safe_join(lkeys, rkeys, ["_len", "_seg_no", "_seg"], hot_pairs=hot_pairs)
     cand = cand.filter(_first_matching_segment(left_col, right_col, k))
     dist = F.levenshtein(F.col(left_col), F.col(right_col), k)
     return cand.select(left_col, right_col, dist.alias(distance_col)).filter(F.col(distance_col) >= 0)

@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalink.operators.joins import HOT_ROWS, skew_safe_join
+from catalink.operators.joins import HOT_PAIRS, skew_safe_join
 
 
 def _ordered_sets(sets: DataFrame, key: str, tokens: str, freq: DataFrame, num: int, den: int) -> DataFrame:
@@ -34,7 +34,7 @@ def _ordered_sets(sets: DataFrame, key: str, tokens: str, freq: DataFrame, num:
 
 
 def jaccard_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_tokens: str,
-                 right_tokens: str, threshold: float = 0.8, hot_rows: int = HOT_ROWS) -> DataFrame:
+                 right_tokens: str, threshold: float = 0.8, hot_pairs: int = HOT_PAIRS) -> DataFrame:
     """``(left_key, right_key, jaccard)`` for every pair with Jaccard >=
     ``threshold`` between non-empty token arrays. Keys must be unique per side."""
     t = Fraction(threshold).limit_denominator(10_000)
@@ -53,7 +53,7 @@ def jaccard_join(left: DataFrame, right: DataFrame, left_key: str, right_key: st
                    F.col("_prefix").alias("_lp"), F.explode("_prefix").alias("_k"))
     rp = ro.select(right_key, F.col("_toks").alias("_rt"), F.col("_size").alias("_rs"),
                    F.col("_prefix").alias("_rp"), F.explode("_prefix").alias("_k"))
-    cand = skew_safe_join(lp, rp, ["_k"], hot_rows=hot_rows)
+    cand = skew_safe_join(lp, rp, ["_k"], hot_pairs=hot_pairs)
     # size filter: |B| >= t|A| and |A| >= t|B|
     cand = cand.filter((F.col("_rs") * den >= F.col("_ls") * num) & (F.col("_ls") * den >= F.col("_rs") * num))
     cand = cand.filter(F.col("_k") == F.array_min(F.array_intersect("_lp", "_rp")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.score import add_token_set_score, credit_tokens
-from catalink.operators.joins import HOT_ROWS, edit_distance_join
+from catalink.operators.joins import HOT_PAIRS, edit_distance_join, skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import MIN_SCORE, exact_title_pairs, score_exact_pairs, select_confident
 from catalink.sources.tables import read_assets, read_catalog, read_table
@@ -22,25 +22,25 @@ CLOSE_NAME_DISTANCE = 15
 
 
 def title_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
-                hot_rows: int = HOT_ROWS) -> DataFrame:
+                hot_pairs: int = HOT_PAIRS) -> DataFrame:
     """``(title, asset_title, title_distance)`` for distinct titles within
     ``max_distance`` edits."""
     left = catalog_prepared.select("title")
     right = assets_prepared.select(F.col("title").alias("asset_title"))
-    return edit_distance_join(left, right, "title", "asset_title", max_distance, "title_distance", hot_rows)
+    return edit_distance_join(left, right, "title", "asset_title", max_distance, "title_distance", hot_pairs)
 
 
 def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
-                     max_name_distance: int | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+                     max_name_distance: int | None = None, hot_pairs: int = HOT_PAIRS) -> DataFrame:
     """Song and asset rows whose titles are within ``max_distance`` edits,
     with the credit edit distance; optionally only close credits."""
-    tp = title_pairs(catalog_prepared, assets_prepared, max_distance, hot_rows)
-    # Title pairs are distinct per (title, asset_title), so these two joins
-    # are many-to-one per pair; a title with many rows is split at run time
-    # by adaptive skew-join handling rather than by salting.
+    tp = title_pairs(catalog_prepared, assets_prepared, max_distance, hot_pairs)
+    # Title pairs are distinct per (title, asset_title), so songs-to-title-pairs
+    # is many-to-few; the second join builds the song x asset rows of every
+    # title pair and is split like the exact-title join when a pair is hot.
     songs = catalog_prepared.join(tp, "title")
     assets = assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
-    rows = songs.join(assets, "asset_title")
+    rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs)
     out = rows.select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers",
         F.col("title_distance").cast("int"),

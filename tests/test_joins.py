@@ -61,6 +61,33 @@ def test_skew_safe_join_salts_hot_keys_without_changing_rows(spark):
     large_rows = [("hot", f"l{i}") for i in range(300)] + [("cold", "c1"), ("cold", "c2"), ("y", "y1"), (None, "n")]
     large = spark.createDataFrame(large_rows, "k string, v string")
     plain = rows_of(small.join(large, "k"))
-    salted = skew_safe_join(small, large, ["k"], hot_rows=50, max_salt=8)
+    salted = skew_safe_join(small, large, ["k"], hot_pairs=50, max_buckets=8)
     assert rows_of(salted.select("k", "s", "v")) == plain
     assert len(plain) == 2 * 300 + 2
+
+
+def test_skew_safe_join_grid_when_both_sides_are_hot(spark):
+    # repeated rows on both sides must keep their multiplicity
+    small_rows = [("hot", f"s{i % 37}") for i in range(120)] + [("warm", "w"), ("warm", "w"), (None, "z")]
+    large_rows = [("hot", f"l{i % 53}") for i in range(200)] + [("warm", "v")] * 3 + [("cold", "c")]
+    small = spark.createDataFrame(small_rows, "k string, s string")
+    large = spark.createDataFrame(large_rows, "k string, v string")
+    plain = rows_of(small.join(large, "k"))
+    for hot_pairs, max_buckets in ((100, 64), (7, 5), (1, 4096)):
+        got = rows_of(skew_safe_join(small, large, ["k"], hot_pairs=hot_pairs, max_buckets=max_buckets).select("k", "s", "v"))
+        assert got == plain
+    assert len(plain) == 120 * 200 + 6
+
+
+def test_hot_key_grid_covers_each_key_with_bounded_buckets(spark):
+    from catalink.operators.joins import hot_key_grid
+
+    small = spark.createDataFrame([("a",)] * 10 + [("b",)] * 1000 + [("c",)], "k string")
+    large = spark.createDataFrame([("a",)] * 1000 + [("b",)] * 10 + [("c",)] * 5, "k string")
+    grid = {r.k: (r._a, r._b) for r in hot_key_grid(small, large, ["k"], hot_pairs=100, max_buckets=64).collect()}
+    assert set(grid) == {"a", "b"}
+    a_large, b_small = grid["a"]
+    # the side with more rows is cut into more groups
+    assert a_large > b_small and grid["b"][0] < grid["b"][1]
+    for a, b in grid.values():
+        assert 64 <= a * b <= 2 * 64

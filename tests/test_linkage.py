@@ -84,7 +84,9 @@ def test_salted_exact_join_matches_plain(spark, sf001):
     cat = prepare_catalog(read_catalog(spark, sf001))
     ast = prepare_assets(read_assets(spark, sf001))
     plain = rows_of(linkage.score_exact_pairs(cat, ast))
-    salted = rows_of(linkage.score_exact_pairs(cat, ast, hot_rows=20))
+    salted = rows_of(linkage.score_exact_pairs(cat, ast, hot_pairs=20))
+    tiny = rows_of(linkage.score_exact_pairs(cat, ast, hot_pairs=1))
+    assert plain == tiny
     assert plain == salted
 
 
