@@ -44,6 +44,15 @@ def test_long_chain_converges(spark):
     assert {r.component for r in got.collect()} == {"v0000"}
 
 
+def test_hub_and_giant_component_split_over_buckets(spark):
+    # a star around one hub plus a chain into it: one key holds most rows
+    edges = [("hub", f"s{i:03d}") for i in range(120)] + [(f"c{i:02d}", f"c{i + 1:02d}") for i in range(20)]
+    edges += [("c20", "s050"), ("x", "y"), ("y", "x"), ("hub", "s001")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df, hot_pairs=5).collect()}
+    assert got == union_find(edges)
+
+
 def test_match_clusters_on_confident(spark, sf001):
     conf = linkage.select_confident(linkage.run_match_scored(spark, sf001))
     out = clusters.match_clusters(conf).collect()
