@@ -43,6 +43,11 @@ def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture()
 def workdir(spark):
     from catalink.sources.tables import fresh_dir

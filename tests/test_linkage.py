@@ -109,3 +109,11 @@ def test_against_reference_sql(spark, sf001, name):
     expected = sorted_rows(duck(sf001, ORACLES[name]))
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_against_reference_sql_on_odd_rows(spark, odd, name):
+    # the odd tables carry nulls, repeated rows and repeated keys
+    got = rows_of(job_for(name)(spark, odd))
+    expected = sorted_rows(duck(odd, ORACLES[name]))
+    assert got == expected
