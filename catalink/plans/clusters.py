@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.operators.components import connected_components
+from catalink.operators.joins import skew_safe_join
 from catalink.plans.linkage import match_scored, select_confident
 from catalink.sources.tables import read_assets, read_catalog
 
@@ -31,7 +32,10 @@ def match_clusters(confident: DataFrame) -> DataFrame:
         F.sum((F.col("node_kind") == "song").cast("long")).alias("cluster_songs"),
         F.sum((F.col("node_kind") == "asset").cast("long")).alias("cluster_assets"),
     )
-    return nodes.join(sizes, "cluster_id").select("node_kind", "node_id", "cluster_id", "cluster_songs", "cluster_assets")
+    # one giant cluster can hold a large share of all nodes, so the
+    # nodes-to-size join splits its key like every other hot join
+    return skew_safe_join(sizes, nodes, ["cluster_id"]).select(
+        "node_kind", "node_id", "cluster_id", "cluster_songs", "cluster_assets")
 
 
 def credit_variant_clusters(confident: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def credit_variant_clusters(confident: DataFrame) -> DataFrame:
     edges = confident.select(F.col("composer").alias("src"), F.col("writers").alias("dst"))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_variants"))
-    return comp.join(sizes, "component").select(
+    return skew_safe_join(sizes, comp, ["component"]).select(
         F.col("node").alias("credit"), F.col("component").alias("canonical"), F.col("n_variants").cast("bigint")
     )
 

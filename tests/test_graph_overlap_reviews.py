@@ -64,6 +64,18 @@ def test_match_clusters_on_confident(spark, sf001):
         assert "0" + r.cluster_id == ref[key]
 
 
+def test_credit_variant_clusters_match_union_find(spark, sf001):
+    conf = linkage.select_confident(linkage.run_match_scored(spark, sf001))
+    edges = [(r.composer, r.writers) for r in conf.collect()]
+    ref = union_find(edges)
+    out = clusters.credit_variant_clusters(conf).collect()
+    assert {r.credit: r.canonical for r in out} == ref
+    sizes = {}
+    for root in ref.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    assert all(r.n_variants == sizes[r.canonical] for r in out)
+
+
 def test_jaccard_join_is_exact(spark):
     rnd = random.Random(5)
     words = ["ada", "okafor", "boris", "petrov", "zoe", "abara", "x", "y"]
