@@ -35,10 +35,10 @@ def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, ma
     """Song and asset rows whose titles are within ``max_distance`` edits,
     with the credit edit distance; optionally only close credits."""
     tp = title_pairs(catalog_prepared, assets_prepared, max_distance, hot_pairs)
-    # Title pairs are distinct per (title, asset_title), so songs-to-title-pairs
-    # is many-to-few; the second join builds the song x asset rows of every
-    # title pair and is split like the exact-title join when a pair is hot.
-    songs = catalog_prepared.join(tp, "title")
+    # Both joins go through the skew-safe join: a title with many songs and
+    # several close asset titles, or a title pair with many rows on both
+    # sides, is split over buckets like the exact-title join.
+    songs = skew_safe_join(tp, catalog_prepared, ["title"], hot_pairs=hot_pairs)
     assets = assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
     rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs)
     out = rows.select(

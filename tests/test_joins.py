@@ -91,3 +91,28 @@ def test_hot_key_grid_covers_each_key_with_bounded_buckets(spark):
     assert a_large > b_small and grid["b"][0] < grid["b"][1]
     for a, b in grid.values():
         assert 64 <= a * b <= 2 * 64
+
+
+def test_fuzzy_title_rows_equal_all_pairs(spark, sf0001):
+    from catalink.operators.prepare import prepare_assets, prepare_catalog
+    from catalink.plans.fuzzy import fuzzy_title_rows
+    from catalink.sources.tables import read_assets, read_catalog
+
+    cat = prepare_catalog(read_catalog(spark, sf0001), "full")
+    ast = prepare_assets(read_assets(spark, sf0001), "full")
+    songs, assets = cat.collect(), ast.collect()
+    close = {}
+    for t in {s.title for s in songs}:
+        for u in {a.title for a in assets}:
+            if abs(len(t) - len(u)) <= 2:
+                d = levenshtein(t, u)
+                if d <= 2:
+                    close[(t, u)] = d
+    expected = sorted_rows(
+        (s.song_id, a.asset_id, s.title, a.title, s.composer, a.writers, close[(s.title, a.title)],
+         levenshtein(s.composer, a.writers))
+        for s in songs for a in assets if (s.title, a.title) in close
+    )
+    assert expected
+    assert rows_of(fuzzy_title_rows(cat, ast)) == expected
+    assert rows_of(fuzzy_title_rows(cat, ast, hot_pairs=1)) == expected
