@@ -94,6 +94,27 @@ def fuzzy_only_matches(fuzzy: DataFrame, exact_pairs: DataFrame, close_distance:
     return cand.join(keys, ["song_id", "asset_id"], "left_anti").select(*FUZZY_COLUMNS)
 
 
+def best_fuzzy_asset_per_song(fuzzy: DataFrame) -> DataFrame:
+    """Per song, the fuzzy-title candidate to review first: the smallest title
+    distance, then the highest credit token-set score, then the smallest
+    asset id, with the song's number of candidates.
+
+    One ``min`` over a struct per song, combined on the map side, so a song
+    with many candidates is never gathered in one place.
+    """
+    tokens = fuzzy.withColumn("_tc", credit_tokens("composer")).withColumn("_tw", credit_tokens("writers"))
+    scored = add_token_set_score(tokens, "_tc", "_tw")
+    order = F.struct(
+        F.col("title_distance").alias("d"), (-F.col("score")).alias("neg"), F.col("asset_id").alias("asset_id"),
+        F.col("title").alias("title"), F.col("asset_title").alias("asset_title"),
+    )
+    best = scored.groupBy("song_id").agg(F.min(order).alias("_b"), F.count(F.lit(1)).alias("n_candidates"))
+    return best.select(
+        "song_id", "_b.asset_id", "_b.title", "_b.asset_title", F.col("_b.d").cast("int").alias("title_distance"),
+        (-F.col("_b.neg")).cast("int").alias("score"), F.col("n_candidates").cast("bigint"),
+    )
+
+
 def document_prefixes(documents: DataFrame, n_chars: int = 30) -> DataFrame:
     """Distinct first ``n_chars`` code points of each non-null text."""
     return documents.filter(F.col("text").isNotNull()).select(F.substring("text", 1, n_chars).alias("a")).distinct()
@@ -153,6 +174,10 @@ def run_fuzzy_only_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuzzy_only_matches(match_fuzzy_title(catalog, assets), exact)
 
 
+def run_fuzzy_best_asset_per_song(spark: SparkSession, base_dir: str) -> DataFrame:
+    return best_fuzzy_asset_per_song(run_match_fuzzy_title(spark, base_dir))
+
+
 def run_document_prefix_edit_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return prefix_edit_pairs(document_prefixes(read_table(spark, base_dir, "documents", ["text"])))
 

@@ -116,3 +116,19 @@ def test_fuzzy_title_rows_equal_all_pairs(spark, sf0001):
     assert expected
     assert rows_of(fuzzy_title_rows(cat, ast)) == expected
     assert rows_of(fuzzy_title_rows(cat, ast, hot_pairs=1)) == expected
+
+
+def test_best_fuzzy_asset_per_song_equals_python_choice(spark, sf0001):
+    from catalink.plans.fuzzy import best_fuzzy_asset_per_song, run_match_fuzzy_title
+    from helpers import token_set_score
+
+    fuzzy = run_match_fuzzy_title(spark, sf0001)
+    per_song = {}
+    for r in fuzzy.collect():
+        key = (r.title_distance, -token_set_score(r.composer, r.writers), r.asset_id)
+        cur = per_song.get(r.song_id)
+        per_song[r.song_id] = (min(cur[0], key), cur[1] + 1) if cur else (key, 1)
+    expected = sorted_rows((s, k[2], k[0], -k[1], n) for s, (k, n) in per_song.items())
+    got = best_fuzzy_asset_per_song(fuzzy).select("song_id", "asset_id", "title_distance", "score", "n_candidates")
+    assert expected
+    assert rows_of(got) == expected
