@@ -81,11 +81,15 @@ def skew_safe_join(
     max_buckets: int = MAX_BUCKETS,
     max_hot_keys: int = MAX_HOT_KEYS,
     num_partitions: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Inner equi-join of ``small`` and ``large`` on the columns ``on``.
 
     Same rows as ``small.join(large, on)``; keys with many pairs are split
-    over a grid of buckets.
+    over a grid of buckets. With ``spread`` the join shuffles both sides into
+    ``num_partitions`` (default: the session's shuffle partitions), for joins
+    whose output feeds heavy per-row work; without it adaptive execution picks
+    the strategy and may broadcast a side that turns out small.
     """
     hot = F.broadcast(hot_key_grid(small, large, on, hot_pairs, max_buckets, max_hot_keys))
     parts = num_partitions or shuffle_partitions(small.sparkSession)
@@ -101,11 +105,9 @@ def skew_safe_join(
         "_bucket", F.explode(F.sequence(small_group, (a - 1) * b + small_group, b.cast("long")))
     ).drop("_a", "_b")
     keys = on + ["_bucket"]
-    return (
-        small_side.repartition(parts, *keys)
-        .join(large_side.repartition(parts, *keys), keys, "inner")
-        .drop("_bucket")
-    )
+    if spread:
+        small_side, large_side = small_side.repartition(parts, *keys), large_side.repartition(parts, *keys)
+    return small_side.join(large_side, keys, "inner").drop("_bucket")
 
 
 def _segment_bounds(i: str, length: str, k: int) -> tuple[str, str]:

@@ -26,7 +26,7 @@ def _ordered_sets(sets: DataFrame, key: str, tokens: str, freq: DataFrame, num:
     structs in global order and the prefix needed for threshold num/den."""
     exploded = sets.select(key, F.explode(tokens).alias("tok"))
     # a very common token holds a large share of the exploded rows
-    ranked = skew_safe_join(freq, exploded, ["tok"]).select(key, F.struct("df", "tok").alias("_rt"))
+    ranked = skew_safe_join(freq, exploded, ["tok"], spread=False).select(key, F.struct("df", "tok").alias("_rt"))
     grouped = ranked.groupBy(key).agg(F.array_sort(F.collect_list("_rt")).alias("_toks"))
     size = F.size("_toks")
     # prefix length |A| - ceil(t|A|) + 1 with t = num/den, in integers

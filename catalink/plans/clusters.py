@@ -34,7 +34,7 @@ def match_clusters(confident: DataFrame) -> DataFrame:
     )
     # one giant cluster can hold a large share of all nodes, so the
     # nodes-to-size join splits its key like every other hot join
-    return skew_safe_join(sizes, nodes, ["cluster_id"]).select(
+    return skew_safe_join(sizes, nodes, ["cluster_id"], spread=False).select(
         "node_kind", "node_id", "cluster_id", "cluster_songs", "cluster_assets")
 
 
@@ -43,7 +43,7 @@ def credit_variant_clusters(confident: DataFrame) -> DataFrame:
     edges = confident.select(F.col("composer").alias("src"), F.col("writers").alias("dst"))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_variants"))
-    return skew_safe_join(sizes, comp, ["component"]).select(
+    return skew_safe_join(sizes, comp, ["component"], spread=False).select(
         F.col("node").alias("credit"), F.col("component").alias("canonical"), F.col("n_variants").cast("bigint")
     )
 

@@ -14,7 +14,7 @@ from catalink.functions.score import add_token_set_score, credit_tokens
 from catalink.operators.joins import HOT_PAIRS, edit_distance_join, skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import MIN_SCORE, exact_title_pairs, score_exact_pairs, select_confident
-from catalink.sources.tables import read_assets, read_catalog, read_table
+from catalink.sources.tables import fresh_dir, read_assets, read_catalog, read_table
 
 FUZZY_COLUMNS = ["song_id", "asset_id", "title", "asset_title", "composer", "writers", "title_distance", "name_distance"]
 MAX_TITLE_DISTANCE = 2
@@ -34,13 +34,20 @@ def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, ma
                      max_name_distance: int | None = None, hot_pairs: int = HOT_PAIRS) -> DataFrame:
     """Song and asset rows whose titles are within ``max_distance`` edits,
     with the credit edit distance; optionally only close credits."""
-    tp = title_pairs(catalog_prepared, assets_prepared, max_distance, hot_pairs)
+    # The title pairs are few next to the rows they expand into, and both row
+    # joins read them twice (key counts and the join itself), so they are
+    # written once as a table in the shared folder instead of recomputed.
+    spark = catalog_prepared.sparkSession
+    path = fresh_dir(spark, "title-pairs")
+    title_pairs(catalog_prepared, assets_prepared, max_distance, hot_pairs).write.parquet(path)
+    tp = spark.read.parquet(path)
     # Both joins go through the skew-safe join: a title with many songs and
     # several close asset titles, or a title pair with many rows on both
-    # sides, is split over buckets like the exact-title join.
-    songs = skew_safe_join(tp, catalog_prepared, ["title"], hot_pairs=hot_pairs)
+    # sides, is split over buckets like the exact-title join. Their output
+    # needs only cheap native work, so adaptive execution sizes the shuffles.
+    songs = skew_safe_join(tp, catalog_prepared, ["title"], hot_pairs=hot_pairs, spread=False)
     assets = assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
-    rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs)
+    rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs, spread=False)
     out = rows.select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers",
         F.col("title_distance").cast("int"),
