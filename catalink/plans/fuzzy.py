@@ -43,11 +43,12 @@ def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, ma
     tp = spark.read.parquet(path)
     # Both joins go through the skew-safe join: a title with many songs and
     # several close asset titles, or a title pair with many rows on both
-    # sides, is split over buckets like the exact-title join. Their output
-    # needs only cheap native work, so adaptive execution sizes the shuffles.
+    # sides, is split over buckets like the exact-title join. The first feeds
+    # only the second, so adaptive execution sizes it; the second's rows may
+    # go on to credit scoring, so they are spread over the shuffle partitions.
     songs = skew_safe_join(tp, catalog_prepared, ["title"], hot_pairs=hot_pairs, spread=False)
     assets = assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
-    rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs, spread=False)
+    rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs)
     out = rows.select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers",
         F.col("title_distance").cast("int"),
