@@ -45,9 +45,8 @@ class OpenWindows:
             out, self.pieces[at], self.room[at] = self.pieces[at], [], self.window
         self.pieces[at].append(piece)
         self.room[at] -= length
-        if self.room[at] == 0:  # full, and no window was emitted for this piece or it left this place empty
-            full, self.pieces[at], self.room[at] = self.pieces[at], [], self.window
-            return full if out is None else out + [None] + full
+        if self.room[at] == 0:  # only a window that held pieces before: a piece is shorter than a window
+            out, self.pieces[at], self.room[at] = self.pieces[at], [], self.window
         return out
 
 
@@ -61,9 +60,6 @@ def _pack_partition(batches, window: int, open_windows: int):
         nonlocal done
         offset = 0
         for p in pieces:
-            if p is None:
-                done, offset = done + 1, 0
-                continue
             rows.append((*p, part, (part << 32) + done, offset, False))
             offset += p[2]
         done += 1
