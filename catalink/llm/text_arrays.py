@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed in one go, so that the arrays stay in the processor's cache.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses
 _power = np.ones(1, np.uint64)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from catalink.llm.text_arrays import PUNCTUATION, WHITE, byte_slices, byte_values, span_hashes
 
 #: Distinct words a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_500_000
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -73,7 +73,8 @@ class WordEncoder:
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encode = self.tokenizer.encode_batch_fast
+        found = [e.ids for at in range(0, len(pieces), 5000) for e in encode(pieces[at : at + 5000], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
         codes = np.arange(len(pieces)) + len(self.starts) - 1
@@ -155,8 +156,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     def run(batches):
         enc = encoder(tokenizer_json)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 ids = [np.concatenate([x, end]) for x in enc.encode(part.column(1))]
                 yield pa.record_batch([part.column(0), binary_array(ids)], ["doc_id", "ids"])
 

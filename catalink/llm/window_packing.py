@@ -82,7 +82,7 @@ def _pack_partition(batches, window: int, open_windows: int):
                 full = [piece] if length == window else opened.place(piece, length)
                 if full:
                     emit(full)
-            if len(rows) >= 4000:
+            if len(rows) >= 1000:
                 yield flush()
     offset = 0
     for p in (p for pieces in opened.pieces for p in pieces):
