@@ -7,14 +7,24 @@ variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalink.llm.bottom_k import resemblance, sketch_texts, to_string
+from catalink.llm.chosen_path import similar_documents
+from catalink.llm.next_documents import apply_with_next
+from catalink.llm.ngram_trie import add_scores, build_tries
 from catalink.llm.packed_ids import read_packed_ids, write_packed_ids
+from catalink.llm.site_spread import remove_spread_lines
+from catalink.llm.string_tiling import find_leaks
+from catalink.llm.suffix_repeats import repeated_passages
 from catalink.llm.token_ids import encode_documents
 from catalink.llm.window_packing import pack_documents
+from catalink.llm.word_counts import add_unigram_scores
 from catalink.sources.tables import fresh_dir, read_table
 
 
@@ -38,3 +48,67 @@ def run_packed_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     write_packed_ids(encode_documents(ordered, tokenizer_file("byte_bpe_50k.json"), end_id=0), path, vocabulary=50257)
     back = read_packed_ids(spark, path)
     return back.select("doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def run_language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log10 probability under the n-gram model and under word counts alone.
+
+    Both learn from six sevenths of the documents, chosen by a checksum of the
+    id; ``held_out`` marks the others.
+    """
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    tries, blocks = build_tries(docs.where("NOT held_out"))
+    scored = add_scores(docs, tries, blocks)
+    found = add_unigram_scores(scored.withColumn("training", ~F.col("held_out")))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, whole or in shuffled parts."""
+    return find_leaks(read_table(spark, base_dir, "documents", ["doc_id", "text"]), read_table(spark, base_dir, "benchmark"))
+
+
+def run_spread_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that many sources repeat."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "source", "text"])
+    return remove_spread_lines(docs).select("doc_id", "removed_lines", "text")
+
+
+def _edited_fingerprints(rows: pa.Table, own: int) -> pa.Table:
+    """Fingerprints of the first ``own`` rows, of their edited texts, and how alike they are."""
+    texts = rows["text"].to_pylist()
+    edited = [t[: len(t) - len(t) // 3] + after[: len(t) // 3] for t, after in zip(texts[:own], [*texts[1:], texts[0]], strict=False)]
+    sketches, changed = sketch_texts(rows["text"].combine_chunks()), sketch_texts(pa.array(edited, pa.string()))
+    following = [*sketches[1:], sketches[0]]
+    return pa.table({
+        "doc_id": rows["doc_id"].slice(0, own),
+        "n_chars": pa.array([len(t) for t in texts[:own]], pa.int64()),
+        "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
+        "fingerprint": [to_string(s) for s in sketches[:own]],
+        "edited_fingerprint": [to_string(s) for s in changed],
+        "near_edited": [resemblance(a, b) for a, b in zip(sketches, changed, strict=False)],
+        "near_next": [resemblance(a, b) for a, b in zip(sketches[:own], following, strict=False)],
+    })
+
+
+def run_document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness.
+
+    The edit replaces the last third of a text by the beginning of the document
+    with the next lower id; it shows how the fingerprints follow a change.
+    """
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return apply_with_next(docs, _edited_fingerprints, schema)
+
+
+def run_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that shares a passage of 50 words or more with another, and where."""
+    return repeated_passages(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
+def run_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's class of near copies and how many it has."""
+    return similar_documents(read_table(spark, base_dir, "documents", ["doc_id", "text"]))

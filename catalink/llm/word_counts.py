@@ -1,0 +1,132 @@
+"""Training counts of every word of every text, and the unigram score from them.
+
+The vocabulary grows with the corpus, so no task holds it whole. Texts are
+dealt into chunks by their id. Each chunk sends every distinct word once, with
+its count in training texts, to the shard that owns the word; shards add up the
+counts and answer each chunk. A word as common as "the" thus costs a shard one
+entry for each chunk, however often it occurs. The answers are staged in the
+session's shared folder, from where the chunks read them.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from catalink.llm.text_arrays import byte_slices, words
+from catalink.sources.tables import fresh_dir
+
+#: Text bytes in a chunk, unless the session has more shuffle partitions than that makes.
+CHUNK_BYTES = 16_000_000
+
+_ANSWER = "chunk int, shard int, words binary, counts binary, tokens long, types long"
+
+
+def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct word hashes and their counts."""
+    found = [np.unique(words(data, offsets)[0], return_counts=True) for _, data, offsets in byte_slices(texts)]
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    keys, of = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    return keys, np.bincount(of, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+
+
+def add_unigram_scores(docs: DataFrame, training: str = "training", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens`` (long) and ``base_score`` (double).
+
+    Tokens are a text's words, A-Z in lower case, and one end. Counts come from
+    the rows where the boolean column ``training`` is true (null counts as
+    false). ``base_score`` adds up ``log10((c + 1) / (N + V + 1))``: a token's
+    count, all tokens and distinct tokens of training. ``docs`` needs a column
+    ``doc_id``; null ids and repeated rows are fine, and null texts count as
+    empty.
+    """
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    chunks = max(2 * parts, -(-size // CHUNK_BYTES))
+    shards = chunks
+    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
+    held = docs.withColumn("_chunk", chunk)
+
+    def ask(table: pa.Table) -> pa.Table:
+        taught = table["training"].combine_chunks().fill_null(False)
+        text = table["text"].combine_chunks()
+        seen, counts = _distinct(text.filter(taught))
+        keys = np.union1d(seen, _distinct(text.filter(pa.compute.invert(taught)))[0])
+        n = np.zeros(len(keys), np.uint32)
+        n[np.searchsorted(keys, seen)] = counts
+        shard = (keys % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+        cut = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.table({
+            "chunk": pa.array([table["chunk"][0].as_py()] * shards, pa.int32()),
+            "shard": pa.array(range(shards), pa.int32()),
+            "words": pa.array([keys[c].tobytes() for c in cut], pa.binary()),
+            "counts": pa.array([n[c].tobytes() for c in cut], pa.binary()),
+            "ends": pa.array([pa.compute.sum(taught).as_py() or 0] * shards, pa.int64()),
+        })
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
+        keys, of = np.unique(np.concatenate(asked), return_inverse=True)
+        given = np.concatenate([np.frombuffer(n, np.uint32) for n in table["counts"].to_pylist()])
+        totals = np.bincount(of, given, len(keys)).astype(np.uint32)
+        ends = np.cumsum([len(a) for a in asked])
+        known = np.zeros(len(asked), np.int64)
+        known[0] = np.count_nonzero(totals)  # once for the shard
+        return pa.table({
+            "chunk": table["chunk"],
+            "shard": table["shard"],
+            "words": table["words"],
+            "counts": pa.array([totals[x].tobytes() for x in np.split(of, ends[:-1])], pa.binary()),
+            "tokens": pa.array([int(x.sum()) for x in np.split(given, ends[:-1])], pa.int64()),
+            "types": pa.array(known),
+        })
+
+    asking = held.select(F.col("_chunk").alias("chunk"), F.col(text_col).alias("text"), F.col(training).alias("training"))
+    path = fresh_dir(spark, "word-counts")
+    (
+        asking.groupBy("chunk").applyInArrow(ask, "chunk int, shard int, words binary, counts binary, ends long")
+        .groupBy("shard").applyInArrow(answer, _ANSWER)
+        .write.parquet(path)
+    )
+    answers = spark.read.schema(_ANSWER).parquet(path)
+    total = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+    ends = docs.where(F.col(training)).count()
+    tokens, types = total[0] + ends, total[1] + (ends > 0)
+    end_score = np.log10(ends + 1)
+    names = docs.columns
+
+    def score(table: pa.Table, told: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(w, np.uint64) for w in told["words"].to_pylist()] or [np.empty(0, np.uint64)])
+        counts = np.concatenate([np.frombuffer(n, np.uint32) for n in told["counts"].to_pylist()] or [np.empty(0, np.uint32)])
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        logs = np.log10(counts + 1.0)
+        found: list[np.ndarray] = []
+        for _, data, offsets in byte_slices(table[text_col].combine_chunks()):
+            hashes, _, firsts = words(data, offsets)
+            at = np.searchsorted(keys, hashes)
+            sums = np.stack([np.concatenate([[0], np.cumsum(x)])[firsts] for x in (logs[at], counts[at] > 0)])
+            found.append(np.vstack([np.diff(firsts), np.diff(sums)]))
+        n, log, known = np.concatenate(found, axis=1)
+        out = {c: table[c] for c in names}
+        out |= {
+            "n_tokens": pa.array(n.astype(np.int64) + 1),
+            "n_known": pa.array(known.astype(np.int64) + (ends > 0)),
+            "train_tokens": pa.array(np.full(len(n), tokens, np.int64)),
+            "base_score": pa.array(log + end_score - (n + 1) * np.log10(tokens + types + 1)),
+        }
+        return pa.table(out)
+
+    added = "n_tokens long, n_known long, train_tokens long, base_score double"
+    fields = docs.schema
+    for part in added.split(", "):
+        fields = fields.add(*part.split())
+    return held.groupBy("_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        lambda table, told: score(table, told) if table.num_rows else pa.table({f: [] for f in fields.names}), fields
+    )
