@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from catalink.llm.bottom_k import resemblance, sketch_texts, to_string
 from catalink.llm.chosen_path import similar_documents
+from catalink.llm.line_quality import add_quality, train
 from catalink.llm.next_documents import apply_with_next
 from catalink.llm.ngram_trie import add_scores, build_tries
 from catalink.llm.packed_ids import read_packed_ids, write_packed_ids
+from catalink.llm.personal_data import find_personal_data
 from catalink.llm.site_spread import remove_spread_lines
 from catalink.llm.string_tiling import find_leaks
 from catalink.llm.suffix_repeats import repeated_passages
@@ -112,3 +114,22 @@ def run_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's class of near copies and how many it has."""
     return similar_documents(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
+def run_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality, learned from two thirds of the labelled ones.
+
+    A checksum of the id chooses the third that ``held_out`` marks.
+    """
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = train(docs.where(~held_out), read_table(spark, base_dir, "labels", ["doc_id", "quality"]))
+    scored = add_quality(docs.withColumn("held_out", held_out), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = find_personal_data(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+    counts = [F.col(f"base_counts.{k}").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
