@@ -29,8 +29,10 @@ from catalink.sources.tables import fresh_dir
 SIMILARITY = 0.8
 RECALL = 0.999
 LEVELS = 3
-#: Most texts of a bucket that isn't split again, and of a block that is compared at once.
-SMALL = 400
+#: Most texts of a bucket that isn't split again.
+SMALL = 8
+#: Most texts of a block that is compared at once.
+BLOCK_TEXTS = 400
 _COLUMNS = 4096
 
 
@@ -43,10 +45,11 @@ def runs_for(similarity: float, recall: float) -> int:
 
 
 def _shingle_sets(texts: pa.Array):
-    """``(first text, distinct shingles, firsts)`` slice by slice."""
+    """``(first text, distinct shingles, firsts)`` slice by slice, shingles as 32-bit hashes."""
     for at, data, offsets in byte_slices(texts):
         hashes, _, firsts = words(data, offsets)
         grams, starts = shingles(hashes, firsts)
+        grams = (grams >> np.uint64(32)).astype(np.uint32)
         text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         order = np.lexsort((grams, text))
         grams = grams[order]
@@ -59,7 +62,7 @@ def _draw(grams, firsts, text, path, similarity: float):
     size = np.diff(firsts)[text]
     row = np.repeat(np.arange(len(text)), size)
     place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(firsts[text], size)
-    drawn = mix(grams[place] ^ path[row])
+    drawn = mix(grams[place].astype(np.uint64) ^ path[row])
     limit = np.minimum(1 / (similarity * np.maximum(size, 1)), 1.0) * 2.0**53
     chosen = np.flatnonzero((drawn >> np.uint64(11)).astype(np.float64) < limit[row])
     return row[chosen], mix(drawn[chosen] + path[row[chosen]])
@@ -125,7 +128,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     leaf, first, second = (table[c][0].as_py() for c in ("leaf", "low", "high"))
     table = table.sort_by("key")
     keys, copies, block = (table[c].to_numpy() for c in ("key", "copies", "block"))
-    sets = [np.frombuffer(s, np.uint64) for s in table["grams"].to_pylist()]
+    sets = [np.frombuffer(s, np.uint32) for s in table["grams"].to_pylist()]
     buckets = table["leaves"].to_pylist()
     earlier = [np.array([x for x in b if x < leaf], np.int64) for b in buckets]
     a, b = np.flatnonzero(block == first), np.flatnonzero(block == second)
@@ -193,28 +196,34 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     runs = runs_for(similarity, recall)
     path = fresh_dir(spark, "paths")
     schema = "key long, one long, two long, three long"
-    rows.select("key", "text").mapInArrow(lambda b: _paths(b, runs, similarity), schema).distinct().write.parquet(path)
+    rows.select("key", "text").mapInArrow(lambda b: _paths(b, runs, similarity), schema).write.parquet(path)
+    paths = spark.read.schema(schema).parquet(path)
+    # most texts meet no other in most buckets
+    shared = paths.groupBy("one").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("one")
+    path = fresh_dir(spark, "shared-paths")
+    paths.join(shared, "one", "left_semi").distinct().write.parquet(path)
     path, paths = fresh_dir(spark, "buckets"), spark.read.schema(schema).parquet(path)
-    _leaves(paths, small).write.parquet(path)
+    _leaves(paths.select("key", "one", "two", "three"), small).write.parquet(path)
     leaves = spark.read.schema("leaf long, key long, size long").parquet(path)
 
     def sets(batches):
         for batch in batches:
-            for at, grams, firsts in _shingle_sets(batch.column(2)):
+            for at, grams, firsts in _shingle_sets(batch.column(3)):
                 part = batch.slice(at, len(firsts) - 1)
                 cut = [grams[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-                yield pa.record_batch([part.column(0), part.column(1), pa.array(cut, pa.binary())], ["key", "copies", "grams"])
+                yield pa.record_batch([*part.columns[:3], pa.array(cut, pa.binary())], ["key", "copies", "leaves", "grams"])
 
-    met = leaves.groupBy("key").agg(F.collect_set("leaf").alias("leaves"))
-    # one row of each text: its least id, or any row without an id
-    one = rows.join(texts, (rows["key"] == texts["key"]) & rows["doc_id"].eqNullSafe(texts["least"])).select(rows["key"], "copies", "text")
-    known = one.join(met.select("key"), "key", "left_semi").select("key", "copies", "text").mapInArrow(sets, "key long, copies long, grams binary")
+    # one row of each text that meets another: that with the least id, or any row without an id
+    met = leaves.groupBy("key").agg(F.collect_set("leaf").alias("leaves")).join(texts, "key")
+    known_schema = "key long, copies long, leaves array<long>, grams binary"
+    one = rows.alias("r").join(met.alias("m"), (F.col("r.key") == F.col("m.key")) & F.col("r.doc_id").eqNullSafe(F.col("m.least")))
+    one = one.select("r.key", "copies", "leaves", "r.text").dropDuplicates(["key"])
     path = fresh_dir(spark, "shingles")
-    known.dropDuplicates(["key"]).join(met, "key").write.parquet(path)
-    known = spark.read.schema("key long, copies long, grams binary, leaves array<long>").parquet(path)
+    one.mapInArrow(sets, known_schema).write.parquet(path)
+    known = spark.read.schema(known_schema).parquet(path)
 
     # a bucket of n blocks has a task for each two of them
-    blocks = F.ceil(F.col("size") / small)
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS)
     placed = leaves.withColumn("block", F.pmod(F.xxhash64("key", "leaf"), blocks)).select(
         "leaf", "key", "block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
     )
