@@ -62,8 +62,8 @@ def run_language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     tries, blocks = build_tries(docs.where("NOT held_out"))
-    scored = add_scores(docs, tries, blocks)
-    found = add_unigram_scores(scored.withColumn("training", ~F.col("held_out")))
+    counted = add_unigram_scores(docs.withColumn("training", ~F.col("held_out")))
+    found = add_scores(counted, tries, blocks)
     return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
