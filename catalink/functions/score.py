@@ -123,12 +123,3 @@ def token_set_score_from_tokens(a: Column | str, b: Column | str) -> Column:
 def token_set_score(left: Column | str, right: Column | str) -> Column:
     """Token-set score of two credit strings; null when either is null."""
     return token_set_score_from_tokens(credit_tokens(left), credit_tokens(right))
-
-
-def token_jaccard(a: Column | str, b: Column | str) -> Column:
-    """Exact Jaccard similarity of two token arrays (shared over all)."""
-    a, b = _col(a), _col(b)
-    union = F.size(F.array_union(a, b))
-    return F.when(union == 0, F.lit(None).cast("double")).otherwise(
-        F.size(F.array_intersect(a, b)) / union
-    )

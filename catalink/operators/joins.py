@@ -4,16 +4,16 @@
 are heavily skewed (one title can hold a third of all rows), and a plain hash
 join sends each title to one task, so the task that owns the hot title builds
 all of its m*n output alone. The join therefore counts, per key, the rows on
-both sides (two map-side-combined aggregates) and treats a key as hot when
-m*n reaches ``hot_pairs``. A hot key is cut into a grid of a*b buckets: its
-large-side rows are hashed into a groups and copied to the b buckets of their
-group, its small-side rows are hashed into b groups and copied to the a
-buckets of theirs, so every (small, large) pair meets in exactly one bucket
-and each bucket builds about ``hot_pairs`` pairs. The split a:b follows the
-side sizes to keep the copies small. The whole join is one lazy plan; the
-hot-key table is the top ``max_hot_keys`` keys by pair count, so its
-broadcast has a fixed row bound. Keys past that bound, if any, take the
-unsplit path, which is still exact.
+both sides (two map-side-combined aggregates). A key is hot when its pairs, or
+its rows on either side, exceed a fair share: the total divided by a small
+multiple of the partition count. Only so many keys can exceed a share, which
+bounds the broadcast table of hot keys whatever the data. A hot key without a
+partner is dropped before the shuffle. Any other is cut into a grid of a*b
+buckets: its large-side rows are hashed into a groups and copied to the b
+buckets of their group, its small-side rows are hashed into b groups and copied
+to the a buckets of theirs, so every (small, large) pair meets in exactly one
+bucket. The split a:b follows the side sizes to keep the copies small. The whole
+join is one lazy plan.
 
 The join's shuffle uses an explicit partition count (the session's
 ``spark.sql.shuffle.partitions`` unless given): its inputs are often small in
@@ -37,35 +37,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_PAIRS = 2_000_000
-MAX_BUCKETS = 4096
-MAX_HOT_KEYS = 100_000
+#: Fair shares of work for each shuffle partition.
+SHARES_PER_PARTITION = 4
 
 
 def shuffle_partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_grid(small: DataFrame, large: DataFrame, on: list[str], hot_pairs: int = HOT_PAIRS,
-                 max_buckets: int = MAX_BUCKETS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """``(*on, _a, _b)`` for keys whose pair count m*n reaches ``hot_pairs``:
-    the large side is cut into ``_a`` groups and the small side into ``_b``.
-    The most productive keys first, at most ``max_hot_keys`` of them."""
+def hot_key_grid(small: DataFrame, large: DataFrame, on: list[str], hot_pairs: int | None = None,
+                 num_partitions: int | None = None) -> DataFrame:
+    """``(*on, _a, _b)`` for hot keys: the large side is cut into ``_a`` groups
+    and the small side into ``_b``; both are 0 for a key that one side lacks.
+    ``hot_pairs`` sets the pairs of a bucket instead of the fair share."""
     m = small.groupBy(*on).agg(F.count(F.lit(1)).alias("_m"))
     n = large.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    pairs = F.col("_m") * F.col("_n")
-    buckets = F.least(F.ceil(pairs / F.lit(hot_pairs)), F.lit(max_buckets))
+    keys = m.join(n, on, "full").na.fill(0, ["_m", "_n"]).withColumn("_pairs", F.col("_m").cast("double") * F.col("_n"))
+    shares = SHARES_PER_PARTITION * (num_partitions or shuffle_partitions(small.sparkSession))
+    measures = ["_pairs", "_m", "_n"]
+    # the single row of shares joins on a flag that is false in every row, which keeps this a hash join
+    keys = keys.withColumn("_flag", F.col("_pairs") < 0)
+    share = keys.groupBy("_flag").agg(*[(F.sum(c) / shares).alias(f"{c}_share") for c in measures])
+    keys = keys.join(F.broadcast(share), "_flag")
+    weight = F.greatest(*[F.coalesce(F.col(c) / F.greatest(F.col(f"{c}_share"), F.lit(1.0)), F.lit(0.0)) for c in measures])
+    if hot_pairs:
+        weight = F.col("_pairs") / hot_pairs
+    met = F.col("_pairs") > 0
     # a/b close to n/m keeps the copies (n*b + m*a) near their minimum.
     a = F.least(F.greatest(F.round(F.sqrt(F.col("_buckets") * F.col("_n") / F.col("_m"))), F.lit(1)),
                 F.col("_buckets"), F.col("_n"))
     return (
-        m.join(n, on, "inner")
-        .filter(pairs >= hot_pairs)
-        .orderBy(pairs.desc())
-        .limit(max_hot_keys)
-        .select(*on, "_m", "_n", buckets.alias("_buckets"))
-        .select(*on, "_m", "_buckets", a.cast("int").alias("_a"))
-        .select(*on, "_a", F.least(F.ceil(F.col("_buckets") / F.col("_a")), F.col("_m")).cast("int").alias("_b"))
+        keys.select(*on, "_m", "_n", met.alias("_met"), F.ceil(weight).alias("_buckets"), weight.alias("_weight"))
+        .filter("_weight >= 1")
+        .select(*on, "_m", "_met", "_buckets", F.when(F.col("_met"), a).otherwise(F.lit(0)).cast("int").alias("_a"))
+        .select(*on, "_a", F.when(F.col("_met"), F.least(F.ceil(F.col("_buckets") / F.col("_a")), F.col("_m"))).otherwise(F.lit(0))
+                .cast("int").alias("_b"))
     )
 
 
@@ -77,31 +83,30 @@ def skew_safe_join(
     small: DataFrame,
     large: DataFrame,
     on: list[str],
-    hot_pairs: int = HOT_PAIRS,
-    max_buckets: int = MAX_BUCKETS,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    hot_pairs: int | None = None,
     num_partitions: int | None = None,
     spread: bool = True,
 ) -> DataFrame:
     """Inner equi-join of ``small`` and ``large`` on the columns ``on``.
 
-    Same rows as ``small.join(large, on)``; keys with many pairs are split
-    over a grid of buckets. With ``spread`` the join shuffles both sides into
+    Same rows as ``small.join(large, on)``; hot keys are split over a
+    grid of buckets. With ``spread`` the join shuffles both sides into
     ``num_partitions`` (default: the session's shuffle partitions), for joins
     whose output feeds heavy per-row work; without it adaptive execution picks
     the strategy and may broadcast a side that turns out small.
     """
-    hot = F.broadcast(hot_key_grid(small, large, on, hot_pairs, max_buckets, max_hot_keys))
     parts = num_partitions or shuffle_partitions(small.sparkSession)
+    small, large = small.dropna(subset=on), large.dropna(subset=on)
+    hot = F.broadcast(hot_key_grid(small, large, on, hot_pairs, parts))
     a, b = F.coalesce(F.col("_a"), F.lit(1)), F.coalesce(F.col("_b"), F.lit(1))
     # large row in group g goes to buckets g*b .. g*b + b-1
     large_group = F.pmod(_row_hash(large), a)
-    large_side = large.join(hot, on, "left").withColumn(
+    large_side = large.join(hot, on, "left").filter(a > 0).withColumn(
         "_bucket", F.explode(F.sequence(large_group * b, large_group * b + b - 1))
     ).drop("_a", "_b")
     # small row in group h goes to buckets h, b + h, ..., (a-1)*b + h
     small_group = F.pmod(_row_hash(small), b)
-    small_side = small.join(hot, on, "left").withColumn(
+    small_side = small.join(hot, on, "left").filter(a > 0).withColumn(
         "_bucket", F.explode(F.sequence(small_group, (a - 1) * b + small_group, b.cast("long")))
     ).drop("_a", "_b")
     keys = on + ["_bucket"]
@@ -179,7 +184,7 @@ def edit_distance_join(
     right_col: str,
     max_distance: int = 2,
     distance_col: str = "distance",
-    hot_pairs: int = HOT_PAIRS,
+    hot_pairs: int | None = None,
 ) -> DataFrame:
     """Every pair of a distinct left string and a distinct right string within
     ``max_distance`` edits (code points), once, with the distance.

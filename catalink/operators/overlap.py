@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalink.operators.joins import HOT_PAIRS, skew_safe_join
+from catalink.operators.joins import skew_safe_join
 
 
 def _ordered_sets(sets: DataFrame, key: str, tokens: str, freq: DataFrame, num: int, den: int) -> DataFrame:
@@ -35,7 +35,7 @@ def _ordered_sets(sets: DataFrame, key: str, tokens: str, freq: DataFrame, num:
 
 
 def jaccard_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_tokens: str,
-                 right_tokens: str, threshold: float = 0.8, hot_pairs: int = HOT_PAIRS) -> DataFrame:
+                 right_tokens: str, threshold: float = 0.8, hot_pairs: int | None = None) -> DataFrame:
     """``(left_key, right_key, jaccard)`` for every pair with Jaccard >=
     ``threshold`` between non-empty token arrays. Keys must be unique per side."""
     t = Fraction(threshold).limit_denominator(10_000)

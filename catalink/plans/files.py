@@ -149,7 +149,7 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 def check_headers(validation: DataFrame) -> None:
     """Fail the run when any file's header line is not an expected header."""
-    wrong = [r.file_name for r in validation.filter(~F.col("header_ok")).select("file_name").limit(20).collect()]
+    wrong = [r.file_name for r in validation.filter(~F.col("header_ok")).select("file_name").orderBy("file_name").collect()]
     if wrong:
         raise HeaderError(f"unexpected header line in: {', '.join(wrong)}")
 
@@ -244,6 +244,7 @@ def linkage_from_delivered_files(file_lines: DataFrame, out_dir: str) -> DataFra
     records = parsed_records(file_lines)
     records.write.mode("overwrite").parquet(f"{out_dir}/records")
     staged = file_lines.sparkSession.read.parquet(f"{out_dir}/records")
+    check_headers(validate_files(file_lines, staged))
     quarantine(staged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     catalog = catalog_rows(staged).select("song_id", "title", "composer")
     assets = asset_rows(staged).select("asset_id", "title", "writers")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.score import add_token_set_score, credit_tokens
-from catalink.operators.joins import HOT_PAIRS, edit_distance_join, skew_safe_join
+from catalink.operators.joins import edit_distance_join, skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import MIN_SCORE, exact_title_pairs, score_exact_pairs, select_confident
 from catalink.sources.tables import fresh_dir, read_assets, read_catalog, read_table
@@ -22,7 +22,7 @@ CLOSE_NAME_DISTANCE = 15
 
 
 def title_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
-                hot_pairs: int = HOT_PAIRS) -> DataFrame:
+                hot_pairs: int | None = None) -> DataFrame:
     """``(title, asset_title, title_distance)`` for distinct titles within
     ``max_distance`` edits."""
     left = catalog_prepared.select("title")
@@ -31,7 +31,7 @@ def title_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_dis
 
 
 def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
-                     max_name_distance: int | None = None, hot_pairs: int = HOT_PAIRS) -> DataFrame:
+                     max_name_distance: int | None = None, hot_pairs: int | None = None) -> DataFrame:
     """Song and asset rows whose titles are within ``max_distance`` edits,
     with the credit edit distance; optionally only close credits."""
     # The title pairs are few next to the rows they expand into, and both row

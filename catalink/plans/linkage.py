@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.score import add_token_set_score, credit_tokens
-from catalink.operators.joins import HOT_PAIRS, skew_safe_join
+from catalink.operators.joins import skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.sources.tables import read_assets, read_catalog
 
@@ -23,12 +23,12 @@ PAIR_COLUMNS = ["song_id", "asset_id", "title", "composer", "writers"]
 SCORED_COLUMNS = PAIR_COLUMNS + ["score"]
 
 
-def exact_title_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, hot_pairs: int = HOT_PAIRS) -> DataFrame:
+def exact_title_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, hot_pairs: int | None = None) -> DataFrame:
     """Every (song row, asset row) with equal clean titles, unscored."""
     return skew_safe_join(catalog_prepared, assets_prepared, ["title"], hot_pairs=hot_pairs).select(*PAIR_COLUMNS)
 
 
-def score_exact_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, hot_pairs: int = HOT_PAIRS) -> DataFrame:
+def score_exact_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, hot_pairs: int | None = None) -> DataFrame:
     """Exact-title pairs with the token-set score of their credits.
 
     Tokens are computed on the prepared sides, before the join multiplies rows.
@@ -39,7 +39,7 @@ def score_exact_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, h
     return add_token_set_score(pairs.select(*PAIR_COLUMNS, "_tc", "_tw"), "_tc", "_tw").select(*SCORED_COLUMNS)
 
 
-def match_scored(catalog: DataFrame, assets: DataFrame, hot_pairs: int = HOT_PAIRS) -> DataFrame:
+def match_scored(catalog: DataFrame, assets: DataFrame, hot_pairs: int | None = None) -> DataFrame:
     """Raw ``song_catalog`` and ``asset_export`` → scored same-title pairs."""
     return score_exact_pairs(prepare_catalog(catalog, "light"), prepare_assets(assets, "light"), hot_pairs)
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 # value equals it, so only true nulls read back as null.
 _READ_NULL = "\u0000\u0001catalink-null\u0001\u0000"
 
-_COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Without a fixed line separator the reader takes the first it meets, which may
+# be a carriage return inside a value.
+_COMMON = {"lineSep": "\n", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "overwrite") -> None:

@@ -5,13 +5,11 @@ the columns a job needs, so Spark prunes the scan.
 
 Jobs that stage intermediates or write deliveries without a caller-given
 path work under the folder named by ``spark.checkpoint.dir`` (the cluster's
-shared folder). Only a local-mode session without that setting falls back to
-a fresh temporary folder.
+shared folder).
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +38,13 @@ def read_assets(spark: SparkSession, base_dir: str, columns=ASSET_COLUMNS) -> Da
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder (``spark.checkpoint.dir``).
 
-    A local-mode session without the setting gets a new temporary folder,
-    recorded in the session so later calls agree. A cluster session without
-    it is an error: machine-local folders are not visible to executors.
+    A session without the setting is an error: machine-local folders are not
+    visible to other executors.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="catalink-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    return d.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -92,12 +84,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if missing)."""
     fs, p = _fs_path(spark, path)

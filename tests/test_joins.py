@@ -61,7 +61,7 @@ def test_skew_safe_join_salts_hot_keys_without_changing_rows(spark):
     large_rows = [("hot", f"l{i}") for i in range(300)] + [("cold", "c1"), ("cold", "c2"), ("y", "y1"), (None, "n")]
     large = spark.createDataFrame(large_rows, "k string, v string")
     plain = rows_of(small.join(large, "k"))
-    salted = skew_safe_join(small, large, ["k"], hot_pairs=50, max_buckets=8)
+    salted = skew_safe_join(small, large, ["k"], hot_pairs=50)
     assert rows_of(salted.select("k", "s", "v")) == plain
     assert len(plain) == 2 * 300 + 2
 
@@ -73,8 +73,8 @@ def test_skew_safe_join_grid_when_both_sides_are_hot(spark):
     small = spark.createDataFrame(small_rows, "k string, s string")
     large = spark.createDataFrame(large_rows, "k string, v string")
     plain = rows_of(small.join(large, "k"))
-    for hot_pairs, max_buckets in ((100, 64), (7, 5), (1, 4096)):
-        got = rows_of(skew_safe_join(small, large, ["k"], hot_pairs=hot_pairs, max_buckets=max_buckets).select("k", "s", "v"))
+    for hot_pairs in (None, 1000, 7):
+        got = rows_of(skew_safe_join(small, large, ["k"], hot_pairs=hot_pairs).select("k", "s", "v"))
         assert got == plain
     assert len(plain) == 120 * 200 + 6
 
@@ -84,13 +84,23 @@ def test_hot_key_grid_covers_each_key_with_bounded_buckets(spark):
 
     small = spark.createDataFrame([("a",)] * 10 + [("b",)] * 1000 + [("c",)], "k string")
     large = spark.createDataFrame([("a",)] * 1000 + [("b",)] * 10 + [("c",)] * 5, "k string")
-    grid = {r.k: (r._a, r._b) for r in hot_key_grid(small, large, ["k"], hot_pairs=100, max_buckets=64).collect()}
+    grid = {r.k: (r._a, r._b) for r in hot_key_grid(small, large, ["k"], hot_pairs=150).collect()}
     assert set(grid) == {"a", "b"}
     a_large, b_small = grid["a"]
     # the side with more rows is cut into more groups
     assert a_large > b_small and grid["b"][0] < grid["b"][1]
     for a, b in grid.values():
-        assert 64 <= a * b <= 2 * 64
+        assert 66 <= a * b <= 2 * 67
+
+
+def test_key_hot_on_one_side_only_never_reaches_the_shuffle(spark):
+    from catalink.operators.joins import hot_key_grid
+
+    small = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, s int")
+    large = spark.createDataFrame([("alone", i) for i in range(5000)] + [("k1", 1), ("k2", 2)] + [("k3", i) for i in range(900)], "k string, v int")
+    grid = {r.k: (r._a, r._b) for r in hot_key_grid(small, large, ["k"]).collect()}
+    assert grid["alone"] == (0, 0) and grid["k3"][0] > 1 and len(grid) <= 3 * 4 * 8
+    assert rows_of(skew_safe_join(small, large, ["k"])) == rows_of(small.join(large, "k"))
 
 
 def test_fuzzy_title_rows_equal_all_pairs(spark, sf0001):
