@@ -97,7 +97,9 @@ def skew_safe_join(
     """
     parts = num_partitions or shuffle_partitions(small.sparkSession)
     small, large = small.dropna(subset=on), large.dropna(subset=on)
-    hot = F.broadcast(hot_key_grid(small, large, on, hot_pairs, parts))
+    # at most a few rows for each partition; read now, so that plans of nested joins stay small
+    grid = hot_key_grid(small, large, on, hot_pairs, parts)
+    hot = F.broadcast(small.sparkSession.createDataFrame(grid.collect(), grid.schema))
     a, b = F.coalesce(F.col("_a"), F.lit(1)), F.coalesce(F.col("_b"), F.lit(1))
     # large row in group g goes to buckets g*b .. g*b + b-1
     large_group = F.pmod(_row_hash(large), a)
