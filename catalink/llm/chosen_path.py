@@ -17,6 +17,7 @@ are one text with a count.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,17 +92,22 @@ def _paths(batches, runs: int, similarity: float):
 
 
 def _leaves(paths: DataFrame, small: int) -> DataFrame:
-    """``(leaf, key, size)``: the last bucket of each path, and how many texts it has."""
-    left, done = paths, None
+    """``(leaf, key, size)``: the last bucket of each path, and how many texts it has.
+
+    Near copies often meet again in a bucket of just the same texts; one of these
+    buckets stands for all.
+    """
+    left, rows, ends = paths, [], []
     for level, following in (("one", "two"), ("two", "three"), ("three", None)):
-        rows = left.select(F.col(level).alias("leaf"), "key").distinct()
-        sizes = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        full = sizes.where(F.col("size") > small) if following else sizes.where("false")
-        own = rows.join(sizes.where(F.col("size") <= small) if following else sizes, "leaf")
-        done = own if done is None else done.unionByName(own)
+        rows.append(left.select(F.col(level).alias("leaf"), "key").distinct())
+        texts = F.struct(F.bit_xor("key"), F.bit_xor(F.xxhash64("key")))
+        sizes = rows[-1].groupBy("leaf").agg(F.count(F.lit(1)).alias("size"), texts.alias("texts")).where("size > 1")
+        ends.append(sizes.where(F.col("size") <= small) if following else sizes)
         if following:
-            left = left.join(full.select(F.col("leaf").alias(level)), level, "left_semi").where(F.col(following) != 0)
-    return done
+            full = sizes.where(F.col("size") > small).select(F.col("leaf").alias(level))
+            left = left.join(full, level, "left_semi").where(F.col(following) != 0)
+    one = reduce(DataFrame.unionAll, ends).groupBy("size", "texts").agg(F.min("leaf").alias("leaf"))
+    return reduce(DataFrame.unionAll, rows).join(one.select("leaf", "size"), "leaf")
 
 
 def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -124,26 +130,27 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(table: pa.Table, similarity: float) -> pa.Table:
-    """``(key, links, root)`` of the texts in one block of a bucket that have a link there."""
+    """``(key, links, root)`` of the texts in one block of a bucket that have a link which no earlier bucket has."""
     leaf, first, second = (table[c][0].as_py() for c in ("leaf", "low", "high"))
     table = table.sort_by("key")
     keys, copies, block = (table[c].to_numpy() for c in ("key", "copies", "block"))
-    sets = [np.frombuffer(s, np.uint32) for s in table["grams"].to_pylist()]
-    buckets = table["leaves"].to_pylist()
-    earlier = [np.array([x for x in b if x < leaf], np.int64) for b in buckets]
-    a, b = np.flatnonzero(block == first), np.flatnonzero(block == second)
     links, root = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    if len(a) and len(b):
-        pick = lambda items, at: [items[k] for k in at]
+    a, b = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    earlier = [np.array([x for x in found if x < leaf], np.int64) for found in table["leaves"].to_pylist()]
+    pick = lambda items, at: [items[k] for k in at]
+    new = a[:, None] != b[None, :]
+    if new.any():
+        new &= _common(pick(earlier, a), pick(earlier, b)) == 0
+    if new.any():
+        a, b, new = a[new.any(1)], b[new.any(0)], new[new.any(1)][:, new.any(0)]
+        sets = [np.frombuffer(s, np.uint32) for s in table["grams"].to_pylist()]
         size = np.array([len(s) for s in sets], np.float32)
         both = _common(pick(sets, a), pick(sets, b))
-        alike = both >= np.float32(similarity) * (size[a][:, None] + size[b][None, :] - both) - 1e-3
-        alike &= a[:, None] != b[None, :]
-        new = alike & (_common(pick(earlier, a), pick(earlier, b)) == 0)
+        new &= both >= np.float32(similarity) * (size[a][:, None] + size[b][None, :] - both) - 1e-3
         links[a] += new @ copies[b]
         if first != second:
             links[b] += copies[a] @ new
-        i, j = np.nonzero(alike)
+        i, j = np.nonzero(new)
         i, j = a[i], b[j]
         while True:  # the least text of each group of linked ones
             before = root.copy()
@@ -152,9 +159,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
             root = root[root]
             if (root == before).all():
                 break
-        linked = np.unique(np.concatenate([i, j]))
-    else:
-        linked = np.empty(0, np.int64)
+    linked = np.flatnonzero(links)
     return pa.table({"key": keys[linked], "links": links[linked], "root": keys[root[linked]]})
 
 
