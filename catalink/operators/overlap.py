@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.operators.joins import skew_safe_join
+from catalink.sources.csv_io import stage_table
+from catalink.sources.tables import fresh_dir
 
 
 def _ordered_sets(sets: DataFrame, key: str, tokens: str, freq: DataFrame, num: int, den: int) -> DataFrame:
@@ -48,8 +50,10 @@ def jaccard_join(left: DataFrame, right: DataFrame, left_key: str, right_key: st
         .groupBy("tok")
         .agg(F.count(F.lit(1)).alias("df"))
     )
-    lo = _ordered_sets(lsets, left_key, left_tokens, freq, num, den)
-    ro = _ordered_sets(rsets, right_key, right_tokens, freq, num, den)
+    # the join reads its inputs twice, so the ordered sets are staged
+    spark = left.sparkSession
+    lo = stage_table(_ordered_sets(lsets, left_key, left_tokens, freq, num, den), fresh_dir(spark, "left-sets"))
+    ro = stage_table(_ordered_sets(rsets, right_key, right_tokens, freq, num, den), fresh_dir(spark, "right-sets"))
     lp = lo.select(left_key, F.col("_toks").alias("_lt"), F.col("_size").alias("_ls"),
                    F.col("_prefix").alias("_lp"), F.explode("_prefix").alias("_k"))
     rp = ro.select(right_key, F.col("_toks").alias("_rt"), F.col("_size").alias("_rs"),

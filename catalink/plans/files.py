@@ -6,8 +6,10 @@ Record assembly never reads a file in one task. Each line gets a
 transition (does it end inside an open quote, starting outside or inside
 one); the start state of every line follows from an ordered prefix scan of
 those transitions, a line starting outside a quote starts a record, and a
-second scan numbers records and assigns every line to its record. Only the
-lines of one record are gathered, to join them with line feeds.
+second scan numbers records and assigns every line to its record. Lines and
+transitions are staged in the shared folder, so that each line is examined once
+and the scans carry no text. Only the lines of one record are gathered, to join
+them with line feeds.
 
 Catalog files (``catalog_*``) are comma-separated; asset export files
 (``assets_export_*``) are colon-separated with an unnamed first column.
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from catalink.operators.scan import prefix_aggregate
 from catalink.plans.deliveries import exact_title_linkage
+from catalink.sources.csv_io import stage_table
 from catalink.sources.delimited import line_transition_udf, parse_record_udf
 from catalink.sources.tables import fresh_dir, read_table
 
@@ -38,7 +41,7 @@ NA_TOKENS = (
 
 
 class HeaderError(ValueError):
-    """A delivered file's header line is not one of the expected headers."""
+    """A delivered file has a name of no known kind or an unexpected header line."""
 
 
 def _kind(file_name: F.Column) -> F.Column:
@@ -81,20 +84,22 @@ def line_states(lines: DataFrame) -> DataFrame:
     inside = F.pmod(last_x + F.col("_neg_in") - F.col("_neg"), F.lit(2)).cast("int")
     s2 = s2.withColumn("inside", inside)
     ends = F.when(F.col("inside") == 0, F.col("f0")).otherwise(F.col("f1"))
-    return s2.select("file_name", "line_no", "line", "kind", "delim", "inside", ends.alias("ends_inside"))
+    return s2.select("file_name", "line_no", "inside", ends.alias("ends_inside"))
 
 
 def assemble_records(file_lines: DataFrame) -> DataFrame:
     """One row per record: ``file_name, kind, delim, record_no`` (0 for the
     header record), ``first_line``, ``text`` (its lines joined by line feeds)
     and ``ends_inside`` (it ends inside an open quote)."""
-    states = line_states(prepared_lines(file_lines))
+    lines = stage_table(prepared_lines(file_lines), fresh_dir(file_lines.sparkSession, "delivered-lines"))
+    states = line_states(lines.select("file_name", "line_no", "f0", "f1"))
     start = (F.col("inside") == 0).cast("long")
     numbered = prefix_aggregate(
         states.withColumn("_start", start), ["file_name"], "line_no",
         {"_rec": (F.col("_start"), "sum"), "first_line": (F.when(F.col("_start") == 1, F.col("line_no")), "max")},
         inclusive=True,
     )
+    numbered = numbered.join(lines.drop("f0", "f1"), ["file_name", "line_no"])
     grouped = numbered.groupBy("file_name", "kind", "delim", "first_line").agg(
         F.max("_rec").alias("_rec"),
         F.array_sort(F.collect_list(F.struct("line_no", "line", "ends_inside"))).alias("_lines"),
@@ -121,14 +126,16 @@ def parsed_records(file_lines: DataFrame) -> DataFrame:
 
 def validate_files(file_lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per delivered file: kind, lines, header check, records, bad and good
-    records. ``records`` are the parsed records if already at hand."""
+    records. ``records`` are the parsed records if already at hand. A file whose
+    name is of no known kind has a null kind, no records and a failed header check."""
     lines = file_lines.select("file_name", "line_no", F.regexp_replace("line", "\r\\z", "").alias("line")).dropDuplicates(
         ["file_name", "line_no"]
     )
-    lines = lines.withColumn("kind", _kind(F.col("file_name"))).filter(F.col("kind").isNotNull())
+    lines = lines.withColumn("kind", _kind(F.col("file_name")))
+    expected = F.col("kind").isNotNull() & F.col("line").isin(*EXPECTED_HEADERS)
     per_file = lines.groupBy("file_name", "kind").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line").isin(*EXPECTED_HEADERS))).alias("header_ok"),
+        F.max(F.when(F.col("line_no") == 1, expected)).alias("header_ok"),
     )
     records = parsed_records(file_lines) if records is None else records
     recs = records.groupBy("file_name").agg(
@@ -148,10 +155,10 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 
 def check_headers(validation: DataFrame) -> None:
-    """Fail the run when any file's header line is not an expected header."""
+    """Fail the run when any file's name or header line is not an expected one."""
     wrong = [r.file_name for r in validation.filter(~F.col("header_ok")).select("file_name").orderBy("file_name").collect()]
     if wrong:
-        raise HeaderError(f"unexpected header line in: {', '.join(wrong)}")
+        raise HeaderError(f"unexpected name or header line: {', '.join(wrong)}")
 
 
 def _field(name: str) -> F.Column:
