@@ -163,7 +163,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"key": keys[linked], "links": links[linked], "root": keys[root[linked]]})
 
 
-def _classes(edges: DataFrame) -> DataFrame:
+def linked_classes(edges: DataFrame) -> DataFrame:
     """``(key, class)``: the least key that each key is linked with over any number of links."""
     spark, schema = edges.sparkSession, "key long, class long"
     both = edges.unionAll(edges.select("root", "key")).toDF("key", "other").where("key != other").distinct()
@@ -238,7 +238,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     cells.join(known, "key").groupBy("leaf", "low", "high").applyInArrow(lambda t: _compare(t, similarity), result).write.parquet(path)
     compared = spark.read.schema(result).parquet(path)
     links = compared.groupBy("key").agg(F.sum("links").alias("links"))
-    classes = _classes(compared.select("key", "root"))
+    classes = linked_classes(compared.select("key", "root"))
     own = texts.join(links, "key", "left").join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
     least = own.groupBy("class").agg(F.min("least").alias("class_id"))
     found = own.join(least, "class").select("key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
