@@ -8,10 +8,18 @@ follow; neighbours from different documents are compared to the right and to the
 left, and a match of at least ``least`` words is marked in both. A suffix carries
 just the words that such a match can reach, as 16-bit hashes. However many
 documents share a passage, each is compared with its neighbours only.
+
+What follows a suffix may be unlike where what precedes it is shared, as in a
+passage that ends in a common notice. So suffixes whose first words stand in more
+than two documents are sorted a second time, by the words that precede them. A
+passage is still missed if at each of its minimisers other documents come between
+in both orders: some share all that follows there, others all that precedes.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,6 +32,9 @@ from catalink.sources.tables import fresh_dir
 LEAST_WORDS = 50
 GRAM = 12
 
+#: The two orders of suffixes: by the words that follow first, and by those that precede.
+_ORDERS = (["gram", "right", "left", "doc_id", "pos"], ["gram", "left", "right", "doc_id", "pos"])
+
 _ROWS = "gram long, right binary, left binary, doc_id long, pos int"
 _MARKS = "doc_id long, start int, stop int, part int, side int, gram long, right binary, left binary, pos int"
 
@@ -112,7 +123,18 @@ def _arrays(table, least: int):
     return table["gram"].to_numpy(), *context, table["doc_id"].to_numpy(), table["pos"].to_numpy()
 
 
-def _mark(batches, least: int):
+def _crowded(gram: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Rows whose gram has a document that isn't next to theirs, or may have one beyond the first or last row."""
+    change = np.concatenate([[True], gram[1:] != gram[:-1]])
+    other = change | np.concatenate([[True], doc[1:] != doc[:-1]])
+    group = np.cumsum(change) - 1
+    many = np.bincount(group, other) > 2
+    many[[0, -1]] = True
+    return np.flatnonzero(many[group])
+
+
+def _mark(batches, least: int, again: bool):
+    """Marks (side -1), the outermost rows of the partition (0 and 1) and, if ``again``, those to sort once more (2)."""
     task = TaskContext.get()
     part, held, first = (task.partitionId() if task else 0), None, True
 
@@ -147,6 +169,8 @@ def _mark(batches, least: int):
         keep, starts, stops = _compare(*_arrays(table, least), least)
         if len(keep):
             yield rows(table, keep, -1, starts, stops)
+        if again:
+            yield rows(table, _crowded(table["gram"].to_numpy(), table["doc_id"].to_numpy()), 2)
         held = table.take(pa.array(edge(table, True)))
     if held is not None:
         yield rows(held, np.arange(held.num_rows), 1)
@@ -167,17 +191,22 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     suffixes = texts.mapInArrow(lambda b: _suffixes(b, least), _ROWS)
-    order = ["gram", "right", "left", "doc_id", "pos"]
-    path = fresh_dir(spark, "passages")
-    suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(lambda b: _mark(b, least), _MARKS).write.parquet(path)
-    found = spark.read.schema(_MARKS).parquet(path)
-    marks = found.where("side < 0").select("doc_id", "start", "stop")
-    # neighbours that lie in different partitions: at most four rows of each
-    edges = found.where("side >= 0").orderBy("part", "side", *order).toArrow()
-    if edges.num_rows:
-        keep, starts, stops = _compare(*_arrays(edges, least), least)
-        across = list(zip(edges["doc_id"].to_numpy()[keep].tolist(), starts.tolist(), stops.tolist(), strict=True))
-        marks = marks.unionByName(spark.createDataFrame(across, "doc_id long, start int, stop int"))
+    marks = []
+    for order in _ORDERS:
+        path = fresh_dir(spark, "passages")
+        again = order is _ORDERS[0]
+        ordered = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        ordered.mapInArrow(lambda b, again=again: _mark(b, least, again), _MARKS).write.parquet(path)
+        found = spark.read.schema(_MARKS).parquet(path)
+        marks.append(found.where("side = -1").select("doc_id", "start", "stop"))
+        # neighbours that lie in different partitions: at most four rows of each
+        edges = found.where("side IN (0, 1)").orderBy("part", "side", *order).toArrow()
+        if edges.num_rows:
+            keep, starts, stops = _compare(*_arrays(edges, least), least)
+            across = list(zip(edges["doc_id"].to_numpy()[keep].tolist(), starts.tolist(), stops.tolist(), strict=True))
+            marks.append(spark.createDataFrame(across, "doc_id long, start int, stop int"))
+        suffixes = found.where("side = 2").select("gram", "right", "left", "doc_id", "pos")
+    marks = functools.reduce(DataFrame.unionAll, marks)
     joined = F.expr("""aggregate(spans, cast(array() AS array<struct<start: int, stop: int>>), (done, x) ->
         CASE WHEN size(done) > 0 AND x.start <= element_at(done, -1).stop
         THEN concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).start AS start, greatest(element_at(done, -1).stop, x.stop) AS stop)))
