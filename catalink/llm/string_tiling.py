@@ -84,7 +84,7 @@ class ItemIndex:
         for _, hashes, firsts in text_words(texts):
             self.words += [hashes[a:b] for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
         for k, item in enumerate(self.words):
-            found = np.unique(_runs(item, SEED_WORDS))
+            found = _runs(item, SEED_WORDS)  # repeated ones too, once for each place
             seeds.append(found)
             owner.append(np.full(len(found), k))
         seed, own = np.concatenate([np.empty(0, np.uint64), *seeds]), np.concatenate([np.empty(0, np.int64), *owner])
@@ -106,7 +106,7 @@ class ItemIndex:
                 for item, n in zip(items.tolist(), shared.tolist(), strict=True):
                     own = self.words[item]
                     if n * SEED_WORDS < coverage * len(own):
-                        continue  # even apart from each other, so few seeds can't cover enough
+                        continue  # even apart from each other, so few places can't cover enough
                     covered = int(tile(own, hashes[firsts[k] : firsts[k + 1]]).sum())
                     if covered >= coverage * len(own):
                         out.append((at + k, self.ids[item], len(own), covered, covered / len(own)))
