@@ -183,6 +183,10 @@ def linked_classes(edges: DataFrame) -> DataFrame:
         labels = closer.join(closer.toDF("class", "next"), "class", "left").select("key", F.least("class", F.coalesce("next", "class")).alias("class"))
 
 
+def _text_key() -> F.Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, small: int = SMALL) -> DataFrame:
     """``(doc_id, class_id, links)``, one row per row of ``docs (doc_id, text)``.
 
@@ -193,8 +197,13 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     with its exact copies only. Null texts count as empty. Rows with a null id take
     part, and a class of such rows alone has a null ``class_id``.
     """
+    return _similar_texts(docs, similarity, recall, small).select("doc_id", "class_id", "links")
+
+
+def _similar_texts(docs: DataFrame, similarity: float, recall: float = RECALL, small: int = SMALL) -> DataFrame:
+    """As ``similar_documents``, with the hash of each row's text (``key``) and of one text of its class (``class``)."""
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", _text_key())
     path = fresh_dir(spark, "texts")
     rows.groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies")).write.parquet(path)
     texts = spark.read.schema("key long, least long, copies long").parquet(path)
@@ -241,14 +250,16 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     classes = linked_classes(compared.select("key", "root"))
     own = texts.join(links, "key", "left").join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
     least = own.groupBy("class").agg(F.min("least").alias("class_id"))
-    found = own.join(least, "class").select("key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return rows.select("doc_id", "key").join(found, "key").select("doc_id", "class_id", "links")
+    found = own.join(least, "class").select("key", "class", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return rows.select("doc_id", "key").join(found, "key")
 
 
 def drop_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The row with the least ``doc_id`` of each class of similar documents, with all its columns.
 
-    Rows with a null ``doc_id`` stay. Of rows that repeat an id, one stays.
+    Rows with a null ``doc_id`` stay. Different documents under one id each stay.
     """
-    kept = similar_documents(docs, similarity).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    rows = _similar_texts(docs, similarity).where("doc_id IS NOT NULL")
+    kept = rows.groupBy("class").agg(F.min(F.struct("doc_id", F.col("key").alias("_key"))).alias("first")).select("first.*")
+    first = docs.where("doc_id IS NOT NULL").withColumn("_key", _text_key()).join(kept, ["doc_id", "_key"], "left_semi")
+    return first.dropDuplicates(["doc_id", "_key"]).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
