@@ -1,4 +1,4 @@
-"""Ordered prefix aggregation within groups, without gathering a group.
+"""Sums over preceding rows, within groups or a whole table, without gathering them.
 
 ``prefix_aggregate`` adds, to every row, the sum or maximum of an
 expression over the rows before it (or up to and including it) in its
@@ -7,13 +7,18 @@ size (for example one delivered file of a billion lines) is never sorted or
 held in one task: rows are cut into fixed-size blocks of the order key, a
 window runs inside each block, the per-block totals (one row per block) are
 prefix-summed in a second, much smaller window, and the two are joined back.
+
+``running_total`` does the same over a whole table and by any columns: it cuts
+the table into sorted ranges and sums up one row for each range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalink.sources.tables import fresh_dir
+
 BLOCK_ROWS = 4096
 
 _AGG = {"sum": F.sum, "max": F.max}
@@ -52,3 +57,23 @@ def prefix_aggregate(df: DataFrame, group_cols: list[str], order_col: str, specs
         out.append(val.alias(name))
     drop = [blk] + [f"_pa_{k}_{n}" for n in specs for k in ("in", "pre")]
     return d.select("*", *out).drop(*drop)
+
+
+def running_total(df: DataFrame, order: list[Column], value: Column, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over all rows before, 0 for the first.
+
+    Rows that tie in ``order`` follow each other in any order. ``value`` must
+    not be null. The table is written once in the shared folder, in ranges.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_rt_value", value).repartitionByRange(parts, *order).withColumn("_rt_part", F.spark_partition_id())
+    path = fresh_dir(spark, "ranges")
+    ranged.write.parquet(path)
+    rows = spark.read.schema(ranged.schema).parquet(path)
+    totals = rows.groupBy("_rt_part").agg(F.sum("_rt_value").alias("_rt_before"))  # one row for each range
+    before = Window.orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_rt_part", F.coalesce(F.sum("_rt_before").over(before), F.lit(0)).alias("_rt_before"))
+    within = Window.partitionBy("_rt_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum("_rt_value").over(within), F.lit(0)) + F.col("_rt_before")
+    return rows.join(totals, "_rt_part").withColumn(name, total).drop("_rt_part", "_rt_value", "_rt_before")
