@@ -16,17 +16,22 @@ from pyspark.sql import functions as F
 
 from catalink.llm.bottom_k import resemblance, sketch_texts, to_string
 from catalink.llm.chosen_path import similar_documents
+from catalink.llm.fill_middle import fill_in_middle, restored_text
 from catalink.llm.line_quality import add_quality, train
 from catalink.llm.next_documents import apply_with_next
 from catalink.llm.ngram_trie import add_scores, build_tries
 from catalink.llm.packed_ids import read_packed_ids, write_packed_ids
 from catalink.llm.personal_data import find_personal_data
 from catalink.llm.site_spread import remove_spread_lines
+from catalink.llm.source_audit import source_divergence
+from catalink.llm.source_mix import mix_sources, plain_share, word_count
 from catalink.llm.string_tiling import find_leaks
 from catalink.llm.suffix_repeats import repeated_passages
 from catalink.llm.token_ids import encode_documents
 from catalink.llm.window_packing import pack_documents
 from catalink.llm.word_counts import add_unigram_scores
+from catalink.operators.scan import running_total
+from catalink.sources.csv_io import stage_table
 from catalink.sources.tables import fresh_dir, read_table
 
 
@@ -133,3 +138,30 @@ def run_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
     counts = [F.col(f"base_counts.{k}").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def run_fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored, as checksums."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    made = fill_in_middle(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    restored = F.sha2(restored_text("output", "form"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), restored.alias("restored_sha256"))
+
+
+def run_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every source differs from the others of its language, and by which terms."""
+    return source_divergence(read_table(spark, base_dir, "documents", ["lang", "source", "text"]))
+
+
+#: Weights of the sources in alphabetical order, repeated as often as needed.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a training mix takes from every document, plainer prose first."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "source", "text"])
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), plain_share("text").alias("quality"))
+    sized = stage_table(sized, fresh_dir(spark, "document-sizes"))
+    place = running_total(sized.select("source").distinct(), [F.asc_nulls_last("source")], F.lit(1), "place")
+    weights = place.select("source", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (F.col("place") % len(SOURCE_WEIGHTS) + 1).cast("int")).alias("weight"))
+    return mix_sources(sized, weights).select("doc_id", "size", "source_size", "target", "taken")
