@@ -60,14 +60,19 @@ def collapse_spaces(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), " {2,}", " ")
 
 
+def _null_unless(c: Column | str, keep) -> Column:
+    """``c`` where ``keep(c)`` holds, else null. A value that took work to clean is
+    computed once here; comparing and returning it by name would compute it twice."""
+    return F.get(F.filter(F.array(_col(c)), keep), F.lit(0))
+
+
 def blank_to_null(c: Column | str) -> Column:
-    return F.nullif(_col(c), F.lit(""))
+    return _null_unless(c, lambda v: v != F.lit(""))
 
 
 def null_placeholders(c: Column | str, values=CREDIT_PLACEHOLDERS) -> Column:
     """Null a value that is empty or exactly one of the placeholders."""
-    c = _col(c)
-    return F.when(~c.isin(*values) & (c != F.lit("")), c)
+    return _null_unless(c, lambda v: ~v.isin("", *values))
 
 
 def erase_unknown_writer(c: Column | str) -> Column:

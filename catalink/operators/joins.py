@@ -12,8 +12,10 @@ partner is dropped before the shuffle. Any other is cut into a grid of a*b
 buckets: its large-side rows are hashed into a groups and copied to the b
 buckets of their group, its small-side rows are hashed into b groups and copied
 to the a buckets of theirs, so every (small, large) pair meets in exactly one
-bucket. The split a:b follows the side sizes to keep the copies small. The whole
-join is one lazy plan.
+bucket. The split a:b follows the side sizes to keep the copies small.
+
+Counting runs at once and reads both inputs one more time than the join itself
+does. Hand the join staged tables if its inputs are costly to compute.
 
 The join's shuffle uses an explicit partition count (the session's
 ``spark.sql.shuffle.partitions`` unless given): its inputs are often small in
@@ -37,6 +39,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalink.sources.csv_io import stage_table
+from catalink.sources.tables import fresh_dir
+
 #: Fair shares of work for each shuffle partition.
 SHARES_PER_PARTITION = 4
 
@@ -55,11 +60,10 @@ def hot_key_grid(small: DataFrame, large: DataFrame, on: list[str], hot_pairs: i
     keys = m.join(n, on, "full").na.fill(0, ["_m", "_n"]).withColumn("_pairs", F.col("_m").cast("double") * F.col("_n"))
     shares = SHARES_PER_PARTITION * (num_partitions or shuffle_partitions(small.sparkSession))
     measures = ["_pairs", "_m", "_n"]
-    # the single row of shares joins on a flag that is false in every row, which keeps this a hash join
-    keys = keys.withColumn("_flag", F.col("_pairs") < 0)
-    share = keys.groupBy("_flag").agg(*[(F.sum(c) / shares).alias(f"{c}_share") for c in measures])
-    keys = keys.join(F.broadcast(share), "_flag")
-    weight = F.greatest(*[F.coalesce(F.col(c) / F.greatest(F.col(f"{c}_share"), F.lit(1.0)), F.lit(0.0)) for c in measures])
+    keys = stage_table(keys, fresh_dir(small.sparkSession, "key-counts"))
+    total = keys.agg(*[F.sum(c).alias(c) for c in measures]).first()
+    share = {c: max((total[c] or 0) / shares, 1.0) for c in measures}
+    weight = F.greatest(*[F.col(c) / share[c] for c in measures])
     if hot_pairs:
         weight = F.col("_pairs") / hot_pairs
     met = F.col("_pairs") > 0
@@ -148,14 +152,16 @@ def left_segment_keys(strings: DataFrame, col: str, k: int) -> DataFrame:
     )
 
 
-def right_probe_keys(strings: DataFrame, col: str, k: int) -> DataFrame:
+def right_probe_keys(strings: DataFrame, col: str, k: int, shorter: bool = False) -> DataFrame:
     """``(col, _len, _seg_no, _seg)``: every segment of a left string of length
-    ``_len`` that the right string could contain while within k edits."""
+    ``_len`` that the right string could contain while within k edits. With
+    ``shorter`` only left strings that are no longer than the right one."""
+    longest = "_n" if shorter else f"_n + {k}"
     start, seg_len = _segment_bounds("i", "L", k)
     ok = _shift_ok("s", "i", "L", "_n", k)
     keys = F.expr(
         f"""array_distinct(flatten(flatten(
-          transform(sequence(greatest(_n - {k}, 0), _n + {k}), L ->
+          transform(sequence(greatest(_n - {k}, 0), {longest}), L ->
             transform(sequence(0, {k}), i ->
               transform(filter(sequence(-{k}, {k}), s -> {ok}),
                 s -> named_struct('_len', L, '_seg_no', i,
@@ -179,6 +185,19 @@ def _first_matching_segment(left: str, right: str, k: int) -> F.Column:
     )
 
 
+def _spread_strings(strings: DataFrame, col: str) -> DataFrame:
+    """Distinct strings. Each expands into many keys and checks, work that is large next
+    to the strings' bytes, so they are spread over the shuffle partitions."""
+    return strings.select(col).where(F.col(col).isNotNull()).distinct().repartition(shuffle_partitions(strings.sparkSession))
+
+
+def _within(candidates: DataFrame, left_col: str, right_col: str, k: int, distance_col: str) -> DataFrame:
+    """Each candidate pair once, if it is within ``k`` edits, with its distance."""
+    once = candidates.filter(_first_matching_segment(left_col, right_col, k))
+    dist = F.levenshtein(F.col(left_col), F.col(right_col), k)
+    return once.select(left_col, right_col, dist.alias(distance_col)).filter(F.col(distance_col) >= 0)
+
+
 def edit_distance_join(
     left: DataFrame,
     right: DataFrame,
@@ -198,14 +217,24 @@ def edit_distance_join(
     k = max_distance
     if left_col == right_col:
         raise ValueError("left_col and right_col must differ")
-    # Each string expands into many keys and checks, work that is large next
-    # to the strings' bytes, so spread them over the shuffle partitions.
-    parts = shuffle_partitions(left.sparkSession)
-    lstr = left.select(left_col).where(F.col(left_col).isNotNull()).distinct().repartition(parts)
-    rstr = right.select(right_col).where(F.col(right_col).isNotNull()).distinct().repartition(parts)
-    lkeys = left_segment_keys(lstr, left_col, k)
-    rkeys = right_probe_keys(rstr, right_col, k)
+    lkeys = left_segment_keys(_spread_strings(left, left_col), left_col, k)
+    rkeys = right_probe_keys(_spread_strings(right, right_col), right_col, k)
     cand = skew_safe_join(lkeys, rkeys, ["_len", "_seg_no", "_seg"], hot_pairs=hot_pairs)
-    cand = cand.filter(_first_matching_segment(left_col, right_col, k))
-    dist = F.levenshtein(F.col(left_col), F.col(right_col), k)
-    return cand.select(left_col, right_col, dist.alias(distance_col)).filter(F.col(distance_col) >= 0)
+    return _within(cand, left_col, right_col, k, distance_col)
+
+
+def edit_distance_self_join(strings: DataFrame, col: str, other_col: str, max_distance: int = 2,
+                            distance_col: str = "distance", hot_pairs: int | None = None) -> DataFrame:
+    """Every unordered pair of different strings within ``max_distance`` edits,
+    once, with the distance.
+
+    ``(col, other_col, distance_col)``, where ``col`` is the shorter string, or
+    the smaller one if both are equally long. Other pairs are never formed.
+    """
+    k = max_distance
+    distinct = _spread_strings(strings, col)
+    lkeys = left_segment_keys(distinct, col, k)
+    rkeys = right_probe_keys(distinct.withColumnRenamed(col, other_col), other_col, k, shorter=True)
+    cand = skew_safe_join(lkeys, rkeys, ["_len", "_seg_no", "_seg"], hot_pairs=hot_pairs)
+    cand = cand.filter((F.char_length(col) < F.char_length(other_col)) | (F.col(col) < F.col(other_col)))
+    return _within(cand, col, other_col, k, distance_col)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.clean import cleaners
+from catalink.sources.csv_io import stage_table
+from catalink.sources.tables import fresh_dir
 
 
 def clean_side(df: DataFrame, id_col: str, title_col: str, credit_col: str, profile: str) -> DataFrame:
@@ -61,6 +63,15 @@ def prepare_assets(assets: DataFrame, profile: str = "light") -> DataFrame:
     return prepare_side(assets, "asset_id", "title", "writers", profile)
 
 
+def prepared_sides(catalog: DataFrame, assets: DataFrame, profile: str = "light") -> tuple[DataFrame, DataFrame]:
+    """Both sides prepared, as tables in the shared folder: joins read them more than once."""
+    spark = catalog.sparkSession
+    return (
+        stage_table(prepare_catalog(catalog, profile), fresh_dir(spark, f"catalog-{profile}")),
+        stage_table(prepare_assets(assets, profile), fresh_dir(spark, f"assets-{profile}")),
+    )
+
+
 def dedup_any_survivor(df: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
     """One row per ``keys`` with an arbitrary member id and the group's
     distinct-id count (the reference job's ``dropDuplicates`` behaviour)."""

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.score import add_token_set_score, credit_tokens
-from catalink.operators.joins import edit_distance_join, skew_safe_join
-from catalink.operators.prepare import prepare_assets, prepare_catalog
+from catalink.operators.joins import edit_distance_join, edit_distance_self_join, skew_safe_join
+from catalink.operators.prepare import prepared_sides
 from catalink.plans.linkage import MIN_SCORE, exact_title_pairs, score_exact_pairs, select_confident
+from catalink.sources.csv_io import stage_table
 from catalink.sources.tables import fresh_dir, read_assets, read_catalog, read_table
 
 FUZZY_COLUMNS = ["song_id", "asset_id", "title", "asset_title", "composer", "writers", "title_distance", "name_distance"]
@@ -33,20 +34,17 @@ def title_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_dis
 def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
                      max_name_distance: int | None = None, hot_pairs: int | None = None) -> DataFrame:
     """Song and asset rows whose titles are within ``max_distance`` edits,
-    with the credit edit distance; optionally only close credits."""
-    # The title pairs are few next to the rows they expand into, and both row
-    # joins read them twice (key counts and the join itself), so they are
-    # written once as a table in the shared folder instead of recomputed.
+    with the credit edit distance; optionally only close credits. The prepared
+    sides are read several times."""
+    # each join reads its inputs twice, to count hot keys and to join, so they are staged
     spark = catalog_prepared.sparkSession
-    path = fresh_dir(spark, "title-pairs")
-    title_pairs(catalog_prepared, assets_prepared, max_distance, hot_pairs).write.parquet(path)
-    tp = spark.read.parquet(path)
-    # Both joins go through the skew-safe join: a title with many songs and
-    # several close asset titles, or a title pair with many rows on both
-    # sides, is split over buckets like the exact-title join. The first feeds
-    # only the second, so adaptive execution sizes it; the second's rows may
-    # go on to credit scoring, so they are spread over the shuffle partitions.
+    tp = stage_table(title_pairs(catalog_prepared, assets_prepared, max_distance, hot_pairs), fresh_dir(spark, "title-pairs"))
+    # A title with many songs and several close asset titles, or a title pair
+    # with many rows on both sides, is split over buckets. The first join feeds
+    # only the second, so adaptive execution sizes it; the second's rows may go
+    # on to credit scoring, so they are spread over the shuffle partitions.
     songs = skew_safe_join(tp, catalog_prepared, ["title"], hot_pairs=hot_pairs, spread=False)
+    songs = stage_table(songs, fresh_dir(spark, "songs-with-titles"))
     assets = assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
     rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs)
     out = rows.select(
@@ -62,7 +60,7 @@ def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, ma
 def match_fuzzy_title(catalog: DataFrame, assets: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
                       max_name_distance: int | None = None) -> DataFrame:
     """Raw tables → fuzzy-title matches under the full cleaning profile."""
-    return fuzzy_title_rows(prepare_catalog(catalog, "full"), prepare_assets(assets, "full"), max_distance, max_name_distance)
+    return fuzzy_title_rows(*prepared_sides(catalog, assets, "full"), max_distance, max_name_distance)
 
 
 def with_token_score(fuzzy: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
@@ -130,8 +128,8 @@ def document_prefixes(documents: DataFrame, n_chars: int = 30) -> DataFrame:
 
 def prefix_edit_pairs(prefixes: DataFrame, max_distance: int = 2) -> DataFrame:
     """Unordered pairs ``a < b`` of distinct strings within ``max_distance`` edits."""
-    pairs = edit_distance_join(prefixes, prefixes.select(F.col("a").alias("b")), "a", "b", max_distance, "distance")
-    return pairs.filter(F.col("a") < F.col("b"))
+    pairs = edit_distance_self_join(prefixes, "a", "b", max_distance)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
 
 
 def profile_disagreement(catalog: DataFrame, assets: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
@@ -141,9 +139,9 @@ def profile_disagreement(catalog: DataFrame, assets: DataFrame, min_score: int =
     join of the fully prepared sides; the fuzzy join is not needed for it.
     """
     light = select_confident(
-        score_exact_pairs(prepare_catalog(catalog, "light"), prepare_assets(assets, "light")), min_score
+        score_exact_pairs(*prepared_sides(catalog, assets, "light")), min_score
     ).select("song_id", "asset_id").distinct().withColumn("_l", F.lit(True))
-    full_scored = score_exact_pairs(prepare_catalog(catalog, "full"), prepare_assets(assets, "full"))
+    full_scored = score_exact_pairs(*prepared_sides(catalog, assets, "full"))
     full = full_scored.filter(F.col("score") >= min_score).select("song_id", "asset_id").distinct().withColumn("_f", F.lit(True))
     both = light.join(full, ["song_id", "asset_id"], "full_outer")
     return both.filter(F.col("_l").isNull() | F.col("_f").isNull()).select(
@@ -154,9 +152,7 @@ def profile_disagreement(catalog: DataFrame, assets: DataFrame, min_score: int =
 # ---------------------------------------------------------------- table jobs
 
 def run_edit_distance_title_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    cat = prepare_catalog(read_catalog(spark, base_dir), "full")
-    ast = prepare_assets(read_assets(spark, base_dir), "full")
-    return title_pairs(cat, ast)
+    return title_pairs(*prepared_sides(read_catalog(spark, base_dir), read_assets(spark, base_dir), "full"))
 
 
 def run_match_fuzzy_title(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +174,7 @@ def run_fuzzy_title_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_fuzzy_only_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog, assets = read_catalog(spark, base_dir), read_assets(spark, base_dir)
-    exact = exact_title_pairs(prepare_catalog(catalog, "light"), prepare_assets(assets, "light"))
+    exact = exact_title_pairs(*prepared_sides(catalog, assets, "light"))
     return fuzzy_only_matches(match_fuzzy_title(catalog, assets), exact)
 
 

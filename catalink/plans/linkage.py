@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catalink.functions.score import add_token_set_score, credit_tokens
 from catalink.operators.joins import skew_safe_join
-from catalink.operators.prepare import prepare_assets, prepare_catalog
+from catalink.operators.prepare import prepared_sides
 from catalink.sources.tables import read_assets, read_catalog
 
 MIN_SCORE = 85
@@ -41,7 +41,7 @@ def score_exact_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, h
 
 def match_scored(catalog: DataFrame, assets: DataFrame, hot_pairs: int | None = None) -> DataFrame:
     """Raw ``song_catalog`` and ``asset_export`` → scored same-title pairs."""
-    return score_exact_pairs(prepare_catalog(catalog, "light"), prepare_assets(assets, "light"), hot_pairs)
+    return score_exact_pairs(*prepared_sides(catalog, assets), hot_pairs)
 
 
 def outcome(score: F.Column, composer: F.Column, writers: F.Column, min_score: int = MIN_SCORE) -> F.Column:
@@ -199,9 +199,7 @@ def run_scored_pairs_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_exact_title_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    cat = prepare_catalog(read_catalog(spark, base_dir), "light")
-    ast = prepare_assets(read_assets(spark, base_dir), "light")
-    return exact_title_pairs(cat, ast)
+    return exact_title_pairs(*prepared_sides(read_catalog(spark, base_dir), read_assets(spark, base_dir)))
 
 
 def run_token_set_score(spark: SparkSession, base_dir: str) -> DataFrame:
