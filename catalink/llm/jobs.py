@@ -19,7 +19,7 @@ from catalink.llm.chosen_path import similar_documents
 from catalink.llm.fill_middle import fill_in_middle, restored_text
 from catalink.llm.line_quality import add_quality, train
 from catalink.llm.next_documents import apply_with_next
-from catalink.llm.ngram_trie import add_scores, build_tries
+from catalink.llm.ngram_trie import score_texts
 from catalink.llm.packed_ids import read_packed_ids, write_packed_ids
 from catalink.llm.personal_data import find_personal_data
 from catalink.llm.site_spread import remove_spread_lines
@@ -29,7 +29,6 @@ from catalink.llm.string_tiling import find_leaks
 from catalink.llm.suffix_repeats import repeated_passages
 from catalink.llm.token_ids import encode_documents
 from catalink.llm.window_packing import pack_documents
-from catalink.llm.word_counts import add_unigram_scores
 from catalink.operators.scan import running_total
 from catalink.sources.csv_io import stage_table
 from catalink.sources.tables import fresh_dir, read_table
@@ -64,12 +63,9 @@ def run_language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     id; ``held_out`` marks the others.
     """
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    tries, blocks = build_tries(docs.where("NOT held_out"))
-    counted = add_unigram_scores(docs.withColumn("training", ~F.col("held_out")))
-    found = add_scores(counted, tries, blocks)
-    return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    found = score_texts(docs.select("doc_id", "text", (~held_out).alias("training")))
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def run_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalink.sources.csv_io import stage_table
 from catalink.sources.tables import fresh_dir
 
 #: Documents of its language that a term must occur in.
@@ -179,23 +180,22 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     term = Window.partitionBy("lang", "term")
     counts = _term_counts(docs).withColumn("in_docs", F.sum("docs").over(term))
     counts = counts.withColumn("first", F.row_number().over(term.orderBy("source")) == 1)
-    path = fresh_dir(spark, "term-counts")
-    counts.where((F.col("in_docs") >= min_documents) | (F.col("term") == "")).select("lang", "source", "term", "n", "first").write.parquet(path)
-    kept = spark.read.schema("lang string, source string, term string, n long, first boolean").parquet(path)
+    kept = counts.where((F.col("in_docs") >= min_documents) | (F.col("term") == "")).select("lang", "source", "term", "n", "first")
+    kept = stage_table(kept, fresh_dir(spark, "term-counts"))
 
     sources = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.sum((F.col("first") & (F.col("term") != "")).cast("long")).alias("types"))
     langs = sources.groupBy("lang").agg(F.sum("types").alias("types"), F.count(F.lit(1)).alias("sources"))
     in_block = F.greatest(F.lit(16), F.least(F.lit(BLOCK_TERMS), F.floor(F.lit(BLOCK_COUNTS) / F.col("sources"))))
     langs = langs.select("lang", "types", F.greatest(F.ceil(F.col("types") / in_block), F.lit(1)).alias("blocks"))
+    # as a table of known size: if small, the terms of a language needn't meet to learn its number of blocks
+    langs = stage_table(langs, fresh_dir(spark, "languages"))
     block = F.pmod(F.xxhash64("term"), F.col("blocks"))
     rows = kept.where("term <> ''").join(langs, "lang").select("lang", block.alias("block"), "source", "term", "n", F.lit(None).cast("long").alias("total"), "types")
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     heads = sources.drop("types").join(langs, "lang").select("lang", everywhere.alias("block"), "source", F.lit("").alias("term"), F.lit(0).cast("long").alias("n"), "total", "types")
     found = rows.unionByName(heads).groupBy("lang", "block").applyInArrow(
         lambda table: _compare(table, top_terms), "lang string, source string, part string, item string, value long")
-    path = fresh_dir(spark, "divergence")
-    found.write.parquet(path)
-    found = spark.read.schema(found.schema).parquet(path)
+    found = stage_table(found, fresh_dir(spark, "divergence"))
 
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     pairs = found.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).withColumn("rank", rank)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalink.sources.csv_io import stage_table
 from catalink.sources.tables import fresh_dir
 
 #: Most uses of a document.
@@ -46,10 +47,7 @@ def source_targets(sources: DataFrame, most_uses: float = MOST_USES) -> DataFram
     The sum of all sizes is shared out by weight. No target exceeds ``most_uses``
     times the source's size; the others share what it gives up, by weight.
     """
-    spark = sources.sparkSession
-    path = fresh_dir(spark, "source-sizes")
-    sources.write.parquet(path)
-    sources = spark.read.schema(sources.schema).parquet(path)
+    sources = stage_table(sources, fresh_dir(sources.sparkSession, "source-sizes"))
     limit = F.col("source_size") * float(most_uses)
     total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     rate, full = 0.0, -1
@@ -78,6 +76,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: float = MOST_USE
     depends on seed and rows alone, not on their order. ``docs`` is read several
     times. Its columns named like added ones are replaced.
     """
+    spark = docs.sparkSession
     docs = docs.drop("source_size", "target", "taken")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     same = sizes["source"].eqNullSafe(weights["source"])
@@ -111,6 +110,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_uses: float = MOST_USE
     closing = closing.groupBy("source").agg(F.min(F.struct(off, "_wait"))["_wait"].alias("_closing")).withColumnRenamed("source", "_for")
     sources = sources.join(full, F.col("source").eqNullSafe(F.col("_of")), "left").join(closing, F.col("source").eqNullSafe(F.col("_for")), "left")
     sources = sources.select(F.col("source").alias("_source"), "source_size", "target", "_passes", *(F.coalesce(c, F.lit(-1)).alias(c) for c in ("_until", "_closing")))
+    # as a table of known size: if small, the documents of a source needn't meet to learn its target
+    sources = stage_table(sources, fresh_dir(spark, "source-plans"))
 
     uses = F.col("_passes") + F.col("_wait").eqNullSafe(F.col("_closing")).cast("int") + (F.col("_wait") <= F.col("_until")).cast("int")
     mixed = held.join(sources, F.col("row.source").eqNullSafe(F.col("_source")))

@@ -55,8 +55,7 @@ def test_middles_move_and_come_back(texts, unit):
 
 def test_positions_convert_between_bytes_and_characters():
     text = "aé日🙂b" * 5
-    index, data = None, text.encode()
-    index = ExceptionIndex(np.frombuffer(data, np.uint8))
+    index = ExceptionIndex(np.frombuffer(text.encode(), np.uint8))
     in_bytes = np.array([len(text[:k].encode()) for k in range(len(text) + 1)])
     assert (index.to_bytes(np.arange(len(text) + 1)) == in_bytes).all()
     assert (index.to_chars(in_bytes) == np.arange(len(text) + 1)).all()
