@@ -21,7 +21,7 @@ from catalink.llm.line_quality import add_quality, train
 from catalink.llm.next_documents import apply_with_next
 from catalink.llm.ngram_trie import score_texts
 from catalink.llm.packed_ids import read_packed_ids, write_packed_ids
-from catalink.llm.personal_data import find_personal_data
+from catalink.llm.personal_data import KINDS, find_personal_data
 from catalink.llm.site_spread import remove_spread_lines
 from catalink.llm.source_audit import source_divergence
 from catalink.llm.source_mix import mix_sources, plain_share, word_count
@@ -133,7 +133,9 @@ def run_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     found = find_personal_data(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
     counts = [F.col(f"base_counts.{k}").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+    every = [F.col(f"counts.{k}").alias(f"n_all_{k}") for k in KINDS]
+    total = sum((F.col(f"counts.{k}") for k in KINDS), F.lit(0)).alias("n_all")
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans", total, *every)
 
 
 def run_fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalink.sources.csv_io import stage_table
+from catalink.sources.tables import fresh_dir
+
 KINDS = ["email", "ip", "card", "phone", "id", "secret"]
 
 # Possessive repeats and the look behind each pattern keep Java's matching linear
@@ -49,6 +52,8 @@ GAZETTEER = {
 ACCEPTED = 0.5
 
 _VOTES = 4
+#: Values of a long array that are handled together, so that no step looks at all of them.
+_BLOCK = 64
 
 
 def _digits(value: str) -> str:
@@ -79,12 +84,31 @@ def _located(docs: DataFrame, name: str, pattern: str, needed: str) -> DataFrame
     none = "cast(array() AS array<string>)"
     docs = docs.withColumn("_found", F.expr(f"if(text {needed}, regexp_extract_all(text, '{p}', 0), {none})"))
     docs = docs.withColumn("_between", F.expr(f"if(size(_found) = 0, {none}, split(text, '{p}', -1))"))
-    pairs = "transform(_found, (m, i) -> struct(m AS value, _between[i] AS between, _between[i + 1] AS next))"
-    start = "struct(0 AS at, cast(array() AS array<struct<start: int, stop: int, value: string, before: string, after: string>>) AS done)"
-    begin = "a.at + length(x.between)"
-    spot = f"struct({begin} AS start, {begin} + length(x.value) AS stop, x.value AS value, right(x.between, 32) AS before, left(x.next, 1) AS after)"
-    step = f"(a, x) -> struct({begin} + length(x.value) AS at, concat(a.done, array({spot})) AS done)"
-    return docs.withColumn(name, F.expr(f"aggregate({pairs}, {start}, {step}, a -> a.done)")).drop("_found", "_between")
+    steps = "transform(_found, (m, i) -> length(_between[i]) + length(m))"
+    docs = docs.withColumn("_ends", _prefix_sums(steps))
+    spot = "struct(v.ends[i] - length(m) AS start, v.ends[i] AS stop, m AS value, right(v.between[i], 32) AS before, left(v.between[i + 1], 1) AS after)"
+    spots = _bound("_found AS found, _between AS between, _ends AS ends", f"transform(v.found, (m, i) -> {spot})")
+    return docs.withColumn(name, F.expr(spots)).drop("_found", "_between", "_ends")
+
+
+def _bound(values: str, body: str) -> str:
+    """SQL: ``body`` with ``v`` for a struct of ``values``, which are computed once and not at each step of the body."""
+    return f"transform(array(struct({values})), v -> {body})[0]"
+
+
+def _prefix_sums(numbers: str) -> Column:
+    """Sums up to each number of an array, in SQL. A growing array is copied at each step,
+    so sums run within blocks first and then over the blocks."""
+    run = "aggregate({}, cast(array() AS array<int>), (a, x) -> concat(a, array(x + coalesce(get(a, size(a) - 1), 0))))"
+    blocks = _blocks(numbers)
+    sums = f"transform({blocks}, b -> {run.format('b')})"
+    before = run.format(f"transform({blocks}, b -> aggregate(b, 0, (a, x) -> a + x))")
+    return F.expr(f"flatten(zip_with({sums}, slice(concat(array(0), {before}), 1, size({blocks})), (b, more) -> transform(b, x -> x + more)))")
+
+
+def _blocks(array: str) -> str:
+    """SQL: the array cut into arrays of ``_BLOCK`` values."""
+    return _bound(f"{array} AS all", f"transform(sequence(0, (size(v.all) - 1) div {_BLOCK}), k -> slice(v.all, k * {_BLOCK} + 1, {_BLOCK}))")
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -109,8 +133,10 @@ def _candidates(docs: DataFrame) -> DataFrame:
         ]
         code = " + ".join(f"({v} + 1) * {3**i}" for i, v in enumerate(votes))
         more.append(f"transform(_{kind}, x -> named_struct('start', x.start, 'rank', {KINDS.index(kind)}, 'stop', x.stop, 'votes', {code}))")
-    apart = "NOT exists(_base, b -> b.start < x.stop AND x.start < b.stop)"
-    return docs.withColumn("_more", F.expr(f"filter(concat({', '.join(more)}), x -> {apart})")).drop(*(f"_{k}" for k in LOOSE))
+    docs = docs.withColumn("_spans", F.expr(f"transform({_blocks('_base')}, b -> struct(array_min(b).start AS start, array_max(transform(b, x -> x.stop)) AS stop, b AS of))"))
+    meets = "{0}.start < x.stop AND x.start < {0}.stop"
+    apart = f"NOT exists(v.spans, b -> {meets.format('b')} AND exists(b.of, s -> {meets.format('s')}))"
+    return docs.withColumn("_more", F.expr(_bound(f"concat({', '.join(more)}) AS more, _spans AS spans", f"filter(v.more, x -> {apart})"))).drop("_spans", *(f"_{k}" for k in LOOSE))
 
 
 def _decode(code: int) -> list[int]:
@@ -165,22 +191,25 @@ def _joined(spans: str) -> Column:
 
 
 def find_personal_data(docs: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
-    """``(doc_id, base, spans, base_counts)`` for every row of ``docs (doc_id, text)``.
+    """``(doc_id, base, spans, base_counts, counts)`` for every row of ``docs (doc_id, text)``.
 
     ``base`` and ``spans`` are ``kind:start:stop`` by start and then kind, joined
     by commas; positions count code points, stop exclusive. ``spans`` holds the
     base spans and the accepted proposals. ``base_counts`` has the number of base
-    spans of each of the four base kinds. Null texts count as empty; repeated rows
-    and null ids stay.
+    spans of each of the four base kinds, ``counts`` that of all spans of each
+    kind. Null texts count as empty; repeated rows and null ids stay.
     """
     found = _candidates(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).drop("text")
+    found = stage_table(found, fresh_dir(docs.sparkSession, "personal-data"))  # spans are few, so texts are searched once
     votes = found.select(F.explode(F.expr("concat(transform(_more, x -> struct(x.rank AS rank, x.votes AS votes)), transform(_base, x -> struct(-1 AS rank, 0 AS votes)))")).alias("x"))
     counts = {(r[0], r[1]): r[2] for r in votes.groupBy("x.rank", "x.votes").count().collect()}  # at most 4 * 81 + 1 rows
     base = counts.pop((-1, 0), 0)
     chosen = [kind * 100 + code for (kind, code), p in learn_reliability(counts, base).items() if p >= accepted]
     taken = f"filter(_more, x -> x.rank * 100 + x.votes IN ({', '.join(map(str, chosen)) or '-1'}))"
     every = f"array_sort(concat(_base, transform({taken}, x -> struct(x.start AS start, x.rank AS rank, x.stop AS stop))))"
-    per_kind = ", ".join(f"'{k}', cast(size(filter(_base, x -> x.rank = {KINDS.index(k)})) AS bigint)" for k in BASE)
+
+    def per_kind(spans: str, kinds) -> Column:
+        return F.expr("named_struct(" + ", ".join(f"'{k}', cast(size(filter({spans}, x -> x.rank = {KINDS.index(k)})) AS bigint)" for k in kinds) + ")")
+
     return found.withColumn("_all", F.expr(every)).select(
-        "doc_id", _joined("_base").alias("base"), _joined("_all").alias("spans"), F.expr(f"named_struct({per_kind})").alias("base_counts")
-    )
+        "doc_id", _joined("_base").alias("base"), _joined("_all").alias("spans"), per_kind("_base", BASE).alias("base_counts"), per_kind("_all", KINDS).alias("counts"))
