@@ -91,35 +91,3 @@ def add_token_set_score(df, a: str, b: str, out: str = "score"):
     )
     null_input = F.col(a).isNull() | F.col(b).isNull()
     return staged.select(*[F.col(c) for c in cols], _score_from_parts(null_input).alias(out))
-
-
-def token_set_score_from_tokens(a: Column | str, b: Column | str) -> Column:
-    """Score from two token arrays as a single column expression.
-
-    Prefer :func:`add_token_set_score` on large inputs; this form repeats
-    the intermediate strings inside one expression.
-    """
-    a, b = _col(a), _col(b)
-    inter = F.array_join(F.array_intersect(a, b), " ")
-    rest_a = F.array_join(F.array_except(a, b), " ")
-    rest_b = F.array_join(F.array_except(b, a), " ")
-    li, la, lb = F.length(inter), F.length(rest_a), F.length(rest_b)
-    lx = li + la + F.when((li > 0) & (la > 0), 1).otherwise(0)
-    ly = li + lb + F.when((li > 0) & (lb > 0), 1).otherwise(0)
-    both = (la > 0) & (lb > 0)
-    lcs_rest = lcs_length_udf(
-        F.when(both, rest_a).otherwise(F.lit("")), F.when(both, rest_b).otherwise(F.lit(""))
-    )
-    common_xy = F.when(both & (li > 0), li + 1 + lcs_rest).when(li > 0, li).otherwise(lcs_rest)
-    best = F.greatest(_ratio(li, li, lx), _ratio(li, li, ly), _ratio(common_xy, lx, ly))
-    score = F.bround(best, 0).cast("int")
-    return (
-        F.when(a.isNull() | b.isNull(), F.lit(None).cast("int"))
-        .when((F.size(a) == 0) | (F.size(b) == 0), F.lit(0))
-        .otherwise(score)
-    )
-
-
-def token_set_score(left: Column | str, right: Column | str) -> Column:
-    """Token-set score of two credit strings; null when either is null."""
-    return token_set_score_from_tokens(credit_tokens(left), credit_tokens(right))

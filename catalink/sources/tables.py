@@ -35,6 +35,14 @@ def read_assets(spark: SparkSession, base_dir: str, columns=ASSET_COLUMNS) -> Da
     return read_table(spark, base_dir, "asset_export", columns)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder (``spark.checkpoint.dir``).
 

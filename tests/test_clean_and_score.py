@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from catalink.functions.clean import credit_full, credit_light, title_full, title_light
 from catalink.functions.lcs import lcs_length
-from catalink.functions.score import token_set_score
+from catalink.functions.score import add_token_set_score, credit_tokens
 from helpers import lcs_dp
 from helpers import token_set_score as ref_score
 
@@ -68,9 +68,13 @@ SCORE_CASES = [
 ]
 
 
+def scored(df):
+    return add_token_set_score(df.withColumns({"ta": credit_tokens("a"), "tb": credit_tokens("b")}), "ta", "tb", "s")
+
+
 def test_token_set_score_cases(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in SCORE_CASES] + [(None, "ADA")], "a string, b string")
-    got = [r[0] for r in df.select(token_set_score("a", "b")).collect()]
+    got = [r.s for r in scored(df).collect()]
     assert got == [s for _, _, s in SCORE_CASES] + [None]
 
 
@@ -79,7 +83,7 @@ def test_token_set_score_cases(spark):
                 min_size=1, max_size=20))
 def test_token_set_score_matches_reference(spark, pairs):
     df = spark.createDataFrame(pairs, "a string, b string")
-    got = df.select("a", "b", token_set_score("a", "b").alias("s"), token_set_score("b", "a").alias("r")).collect()
+    got = add_token_set_score(scored(df), "tb", "ta", "r").collect()
     for row in got:
         assert row.s == ref_score(row.a, row.b)
         assert row.s == row.r

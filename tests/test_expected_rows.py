@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from catalink.operators.prepare import prepare_assets, prepare_catalog
+from catalink.operators.prepare import clean_side, prepare_assets, prepare_catalog, usable_rows
 from catalink.plans import clusters, deliveries, files, fuzzy, linkage, preparation
 from catalink.sources.tables import read_assets, read_catalog
 from helpers import levenshtein, rows_of, sorted_rows, token_set_score
@@ -88,10 +88,12 @@ def test_clusters_and_their_sizes(spark, base, scored_rows):
 
 def test_any_survivor_belongs_to_its_group(spark, base):
     rows = preparation.run_dedup_any_survivor(spark, base).collect()
-    kept = prepare_catalog(read_catalog(spark, base), "full").collect()
-    assert sorted((r.title, r.composer) for r in rows) == sorted((r.title, r.composer) for r in kept)
-    lost = {(r.title, r.composer): r.n_ids for r in rows}
-    assert all(n >= 1 for n in lost.values())
+    songs = usable_rows(clean_side(read_catalog(spark, base), "song_id", "title", "composer", "full"), "song_id", "title", "composer", "full")
+    ids = defaultdict(set)
+    for r in songs.collect():
+        ids[r.title, r.composer].add(r.song_id)
+    assert {(r.title, r.composer): r.n_ids for r in rows} == {k: len(v) for k, v in ids.items()}
+    assert len(rows) == len(ids) and all(r.song_id in ids[r.title, r.composer] for r in rows)
 
 
 def test_staged_sides_hold_both_prepared_sides(spark, base):
