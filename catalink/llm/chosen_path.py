@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.llm.text_arrays import byte_slices, mix, shingles, words
-from catalink.sources.tables import fresh_dir
+from catalink.sources.tables import fresh_dir, unused_name
 
 SIMILARITY = 0.8
 RECALL = 0.999
@@ -259,7 +259,8 @@ def drop_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     Rows with a null ``doc_id`` stay. Different documents under one id each stay.
     """
+    key = unused_name(docs, "_key")
     rows = _similar_texts(docs, similarity).where("doc_id IS NOT NULL")
-    kept = rows.groupBy("class").agg(F.min(F.struct("doc_id", F.col("key").alias("_key"))).alias("first")).select("first.*")
-    first = docs.where("doc_id IS NOT NULL").withColumn("_key", _text_key()).join(kept, ["doc_id", "_key"], "left_semi")
-    return first.dropDuplicates(["doc_id", "_key"]).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    kept = rows.groupBy("class").agg(F.min(F.struct("doc_id", F.col("key").alias(key))).alias("first")).select("first.*")
+    first = docs.where("doc_id IS NOT NULL").withColumn(key, _text_key()).join(kept, ["doc_id", key], "left_semi")
+    return first.dropDuplicates(["doc_id", key]).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from catalink.llm.chosen_path import linked_classes
 from catalink.llm.text_arrays import byte_slices, mix, shingles, words
-from catalink.sources.tables import fresh_dir
+from catalink.sources.csv_io import stage_table
+from catalink.sources.tables import fresh_dir, unused_name
 
 #: Sites, and texts that aren't copies of each other, from which on a line is boilerplate.
 MIN_SITES = 5
@@ -131,20 +132,23 @@ def spread_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN
     return decided.where((F.col("sites") >= min_sites) & (F.col("copies") >= min_sites)).select("line")
 
 
-def remove_spread_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text``, and ``removed_lines`` (int).
+def remove_spread_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES, removed_col: str = "removed_lines") -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text``, and their number (int) in ``removed_col``.
 
     Every row stays, repeated rows too, also if no line is left (its text is
     then empty). Null texts stay null with none removed. Other columns stay; a
-    column ``removed_lines`` of ``docs`` is replaced.
+    column of ``docs`` named ``removed_col`` is replaced.
     """
-    docs = docs.drop("removed_lines")
+    docs = docs.drop(removed_col)
     spread = spread_lines(docs, site_col, min_sites)
     # equal texts lose the same lines, so each distinct text is looked up once
     own = docs.select(F.xxhash64("text").alias("_text"), F.expr(_KEYS).alias("keys")).dropDuplicates(["_text"])
     lost = own.select("_text", F.explode("keys").alias("line")).join(spread, "line").groupBy("_text").agg(F.collect_set("line").alias("_lost"))
-    joined = docs.withColumn("_text", F.xxhash64("text")).join(lost, "_text", "left")
-    kept = joined.withColumn("_kept", F.expr(f"filter(split(text, '\\n'), x -> NOT coalesce(array_contains(_lost, {_key('x')}), false))"))
-    removed = F.when(F.col("_lost").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_kept"))
-    text = F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    return kept.withColumn("removed_lines", removed).withColumn("text", text).select(*docs.columns, "removed_lines")
+    # as a table, so that adaptive execution can split the copies of a text over tasks
+    lost = stage_table(lost, fresh_dir(docs.sparkSession, "lost-lines"))
+    key, gone, left = (unused_name(docs, name) for name in ("_text", "_lost", "_left"))
+    joined = docs.withColumn(key, F.xxhash64("text")).join(lost.toDF(key, gone), key, "left")
+    kept = joined.withColumn(left, F.expr(f"filter(split(text, '\\n'), x -> NOT coalesce(array_contains({gone}, {_key('x')}), false))"))
+    removed = F.when(F.col(gone).isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size(left))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return kept.withColumn(removed_col, removed).withColumn("text", text).select(*docs.columns, removed_col)
