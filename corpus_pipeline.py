@@ -17,18 +17,19 @@ from catalink.llm.site_spread import remove_spread_lines
 from catalink.llm.string_tiling import drop_leaking
 from catalink.llm.token_ids import encode_documents
 from catalink.llm.window_packing import pack_documents
-from catalink.sources.tables import fresh_dir, read_table
+from catalink.sources.tables import fresh_dir, read_table, unused_name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents whose quality is more likely bad than good."""
     model = train(docs, read_table(spark, base_dir, "labels", ["doc_id", "quality"]))
-    return add_quality(docs, model, "_quality").where("_quality >= 0.5").select(*docs.columns)
+    quality = unused_name(docs, "quality")
+    return add_quality(docs, model, quality).where(F.col(quality) >= 0.5).select(*docs.columns)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out lines that many sources repeat. Every document stays."""
-    cleaned = remove_spread_lines(docs).select(*docs.columns)
+    cleaned = remove_spread_lines(docs, removed_col=unused_name(docs, "removed_lines")).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
