@@ -25,7 +25,7 @@ MOST_USES = 3
 
 #: Waiting times are compared by their logarithm, as whole numbers with this many binary places ...
 _PLACES = 50
-#: ... of which those after the first 12 don't count for the range: no range holds more than one document in 10,000.
+#: ... of which those after the first 12 don't count for the range: no range holds more than one document in 10,000, and a source fills at most some 100,000.
 _RANGE_PLACES = _PLACES - 12
 
 
