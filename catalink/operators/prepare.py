@@ -74,7 +74,7 @@ def prepared_sides(catalog: DataFrame, assets: DataFrame, profile: str = "light"
 
 def dedup_any_survivor(df: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
     """One row per ``keys`` with an arbitrary member id and the group's
-    distinct-id count (the reference job's ``dropDuplicates`` behaviour)."""
+    distinct-id count."""
     return df.groupBy(*keys).agg(
         F.any_value(id_col).alias(id_col), F.count_distinct(id_col).alias("n_ids")
     )
