@@ -50,16 +50,13 @@ def _reviewed(catalog: DataFrame, assets: DataFrame, matches: DataFrame) -> Data
     return add_token_set_score(matches.join(songs, "song_id").join(assets, "asset_id"), "_tc", "_tw").select("asset_id", "song_id", "score")
 
 
-def platform_claims(catalog: DataFrame, assets: DataFrame, reviews: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
-    """The one song that each asset is claimed for: ``(asset_id, song_id, basis, score, n_candidates)``.
+def choose_songs(catalog: DataFrame, assets: DataFrame, verdicts: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
+    """The claimed song of each of the lightly cleaned ``assets``, by the rules of
+    :func:`platform_claims`.
 
-    Candidates are songs with the asset's title and an agreeing credit (basis
-    ``rule``), unless the current verdict on the pair is ``no_match``, and songs
-    whose current verdict is ``match`` (basis ``review``), whatever their title.
-    A reviewed song comes first, then the highest score, then the smallest id.
+    ``assets`` has one row for each ``asset_id``, ``verdicts`` one for each pair;
+    the id may be of any type that can be compared.
     """
-    assets = stage_table(clean_latest_assets(assets), fresh_dir(catalog.sparkSession, "latest-assets"))
-    verdicts = latest_verdicts(reviews).select("song_id", "asset_id", "verdict")
     songs = stage_table(prepare_catalog(catalog), fresh_dir(catalog.sparkSession, "songs"))
     by_rule = _agreeing(songs, assets, min_score).join(verdicts.where("verdict = 'no_match'"), ["song_id", "asset_id"], "left_anti")
     by_review = _reviewed(catalog, assets, verdicts.where("verdict = 'match'").select("song_id", "asset_id"))
@@ -71,6 +68,18 @@ def platform_claims(catalog: DataFrame, assets: DataFrame, reviews: DataFrame, m
     return best.select("asset_id", "best.song_id", basis.alias("basis"), "best.score", "n_candidates")
 
 
+def platform_claims(catalog: DataFrame, assets: DataFrame, reviews: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
+    """The one song that each asset is claimed for: ``(asset_id, song_id, basis, score, n_candidates)``.
+
+    Candidates are songs with the asset's title and an agreeing credit (basis
+    ``rule``), unless the current verdict on the pair is ``no_match``, and songs
+    whose current verdict is ``match`` (basis ``review``), whatever their title.
+    A reviewed song comes first, then the highest score, then the smallest id.
+    """
+    assets = stage_table(clean_latest_assets(assets), fresh_dir(catalog.sparkSession, "latest-assets"))
+    return choose_songs(catalog, assets, latest_verdicts(reviews).select("song_id", "asset_id", "verdict"), min_score)
+
+
 def publish_claims(claims: DataFrame, root: str) -> DataFrame:
     """Write the claim list as the next version of the table at ``root`` and return it.
 

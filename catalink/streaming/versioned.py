@@ -48,6 +48,12 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={_vname(v)}")
 
+    def read_all(self) -> DataFrame:
+        """The rows of all committed snapshots together, for tables whose versions
+        hold only what each one adds."""
+        paths = [f"{self.root}/v={_vname(v)}" for v in self.committed()]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
     def write(self, df: DataFrame, v: int) -> None:
         """Write snapshot ``v`` (uncommitted)."""
         df.write.mode("overwrite").parquet(f"{self.root}/v={_vname(v)}")
