@@ -4,80 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from catalink.sources.csv_io import stage_table
-from catalink.sources.tables import fresh_dir
-
-#: Text bytes in a range of ids, unless the session has more shuffle partitions than that makes.
-RANGE_BYTES = 128_000_000
-#: Characters by which rows with one id are dealt to ranges.
-PREFIX = 32
-
-_EDGE = "range int, is_last boolean, doc_id long, text string"
+#: Ranges of ids for each shuffle partition of the session.
+RANGES_PER_PARTITION = 2
 
 
 def apply_with_next(docs: DataFrame, fn: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
     """Call ``fn(rows, own)`` for runs of ``docs (doc_id, text)`` in descending order of ``doc_id``.
 
     Row ``k + 1`` of ``rows`` follows row ``k`` in the whole table; ``own`` says
-    how many rows to answer for, the one after them being the next run's first.
-    The least document is followed by the greatest. Null ids come last,
-    equal ids in the order of their texts, and null texts are empty.
+    how many rows to answer for, one row each, the one after them being the next
+    run's first. The least document is followed by the greatest. Null ids come
+    last, equal ids in the order of their texts, and null texts are empty.
 
-    Each task goes through one sorted range of ids. Only the first and last row of
-    every range are stored, to be joined with those of the ranges beside it.
+    Ids are cut into ranges, whose number depends on the session's shuffle
+    partitions only. A task reads its range in order and keeps one batch of rows in
+    memory, so ranges may be of any size.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
-    by_id = F.col("doc_id").desc_nulls_last()
-    ranged = rows.repartitionByRange(ranges, by_id, F.substring("text", 1, PREFIX)).sortWithinPartitions(by_id, "text")
-    ranged = ranged.select("doc_id", "text", F.spark_partition_id().alias("range"))
-    output = f"answer struct<{schema}>, edge struct<{_EDGE}>"
-    types = to_arrow_schema(StructType.fromDDL(output))
+    lowest = np.iinfo(np.int64).min
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(lowest)).alias("_key"))
+    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps = np.linspace(0, 1, ranges + 1)[1:-1].tolist()
+    bounds = np.unique(np.array(rows.agg(F.percentile_approx("_key", F.array(*map(F.lit, steps)), F.lit(20 * ranges))).first()[0] or [], np.int64))
 
-    def answers(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        columns = [table[f.name].cast(f.type).combine_chunks() for f in types.field("answer").type]
-        found = pa.StructArray.from_arrays(columns, fields=list(types.field("answer").type))
-        yield pa.record_batch([found, pa.nulls(len(found), types.field("edge").type)], schema=types)
+    @F.pandas_udf("int")
+    def range_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, keys.to_numpy(), "left")).astype("int32")
 
-    def edge(row: pa.Table, is_last: bool) -> pa.RecordBatch:
-        value = row.to_pylist()[0] | {"is_last": is_last}
-        return pa.record_batch([pa.nulls(1, types.field("answer").type), pa.array([value], types.field("edge").type)], schema=types)
+    # the greatest id of each range follows the least of the range above: as many rows as ranges
+    tops = sorted(tuple(r) for r in rows.groupBy(range_of("_key").alias("r")).agg(F.max("_key")).collect())
+    ids = np.array([top for _, top in tops], np.int64)
+    above = np.array([r for r, _ in tops[1:] + tops[:1]], np.int32)
 
-    def within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None  # the last row so far, whose next one is still to come
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if not len(table):
-                continue
-            if waiting is None:
-                yield edge(table.slice(0, 1), False)
-            else:
-                table = pa.concat_tables([waiting, table])
-            waiting = table.slice(len(table) - 1)
-            if len(table) > 1:
-                yield from answers(fn(table.select(["doc_id", "text"]), len(table) - 1))
-        if waiting is not None:
-            yield edge(waiting, True)
+    @F.pandas_udf("int")
+    def also_in(keys: pd.Series) -> pd.Series:
+        at = np.minimum(np.searchsorted(ids, keys.to_numpy()), len(ids) - 1)
+        return pd.Series(np.where(ids[at] == keys.to_numpy(), above[at], -1)).astype("int32")
 
-    def over_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []  # the row whose next one is still to come
         for batch in batches:
-            for i in range(len(batch)):
-                pair = [pa.Table.from_batches([batch.slice(i, 1)]).select(names).rename_columns(["doc_id", "text"]) for names in (["doc_id", "text"], ["next_id", "next_text"])]
-                yield from answers(fn(pa.concat_tables(pair), 1))
+            table = pa.concat_tables([*last, pa.Table.from_batches([batch])]).combine_chunks()
+            own = max(len(table) - 1, 0)
+            if own:
+                # a range ends with the row that follows it, which is answered for elsewhere
+                answers = fn(table.select(["doc_id", "text"]), own)
+                yield from answers.filter(pa.compute.invert(table["guest"].slice(0, own))).to_batches()
+            last = [table.slice(own)]
 
-    found = stage_table(ranged.mapInArrow(within_range, output), fresh_dir(spark, "with-next"))
-    edges = found.where("edge IS NOT NULL").select("edge.*")
-    # one number for each range; ranges without rows are skipped
-    following = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
-    order = edges.where("is_last").select("range", following.alias("next_range"))
-    first = edges.where("NOT is_last").select(F.col("range").alias("next_range"), F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    pairs = edges.where("is_last").join(order, "range").join(first, "next_range").select("doc_id", "text", "next_id", "next_text")
-    return found.where("answer IS NOT NULL").select("answer.*").unionByName(pairs.mapInArrow(over_edges, output).select("answer.*"))
+    own = F.struct(range_of("_key").alias("range"), F.lit(False).alias("guest"))
+    guest = F.struct(also_in("_key").alias("range"), F.lit(True).alias("guest"))
+    placed = rows.select("*", F.explode(F.array(own, guest)).alias("at")).select("doc_id", "text", "_key", "at.*").where("range >= 0")
+    dealt = placed.repartitionById(ranges, "range").sortWithinPartitions("range", "guest", F.desc("_key"), "text")
+    return dealt.select("doc_id", "text", "guest").mapInArrow(run, schema)
