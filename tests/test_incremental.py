@@ -1,8 +1,10 @@
+from catalink.functions.clean import credit_light, title_light
+from catalink.operators.prepare import prepare_catalog
 from catalink.plans import incremental, linkage
 from catalink.sources.tables import read_assets, read_catalog, read_table
 from catalink.streaming import assets_stream
 from catalink.streaming.exact_merge import ExactLinkageTable
-from helpers import rows_of
+from helpers import rows_of, token_set_score
 
 
 def test_monthly_merge_ends_at_batch_result_and_is_idempotent(spark, sf0001, workdir):
@@ -67,3 +69,8 @@ def test_stream_latest_claims_keeps_latest_rows(spark, sf0001, workdir):
         "row_index", "asset_id", "title", "writers", "asset_type", "exported_at", "export_month"]))
     assert rows_of(out.select("asset_id", "row_index", "exported_at")) == rows_of(
         latest.select("asset_id", "row_index", "exported_at"))
+
+    songs = prepare_catalog(catalog).where("composer IS NOT NULL").collect()
+    cleaned = latest.select("asset_id", title_light("title").alias("title"), credit_light("writers").alias("writers")).collect()
+    want = {a.asset_id: sorted(s.song_id for s in songs if s.title == a.title and a.writers and token_set_score(s.composer, a.writers) >= linkage.MIN_SCORE) for a in cleaned}
+    assert {r.asset_id: r.song_ids for r in out.collect()} == want and any(want.values())
