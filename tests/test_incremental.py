@@ -39,7 +39,6 @@ def test_stream_scoring_resumes_and_matches_batch(spark, sf0001, workdir):
 def test_stream_month_counts_match_batch(spark, sf0001, workdir):
     from pyspark.sql import functions as F
 
-    from catalink.operators.prepare import prepare_catalog
     from catalink.plans.reports import clean_export_rows, confident_keys
 
     catalog = read_catalog(spark, sf0001)
