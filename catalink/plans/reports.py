@@ -103,17 +103,21 @@ def summary_by_source(scored: DataFrame, catalog: DataFrame, sources: DataFrame,
     )
 
 
-def confident_keys(rows: DataFrame, catalog_prepared: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
-    """Distinct light-clean ``(title, writers)`` of ``rows`` that some prepared
-    song confidently matches. ``rows`` has clean ``title`` and ``writers``.
+def confident_pairs(rows: DataFrame, catalog_prepared: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
+    """Distinct light-clean ``(title, writers)`` of ``rows`` with each prepared song
+    that they confidently match. ``rows`` has clean ``title`` and ``writers``.
 
     Distinct keys are scored, not rows, so repeated export lines cost nothing.
     """
     keys = rows.filter(F.col("writers").isNotNull()).select("title", "writers").distinct()
     cat = catalog_prepared.filter(F.col("composer").isNotNull()).withColumn("_tc", credit_tokens("composer"))
     pairs = skew_safe_join(cat, keys.withColumn("_tw", credit_tokens("writers")), ["title"])
-    scored = add_token_set_score(pairs, "_tc", "_tw", "_s")
-    return scored.filter(F.col("_s") >= min_score).select("title", "writers").distinct()
+    return add_token_set_score(pairs, "_tc", "_tw", "_s").filter(F.col("_s") >= min_score).select("title", "writers", "song_id")
+
+
+def confident_keys(rows: DataFrame, catalog_prepared: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
+    """Those of :func:`confident_pairs`'s ``(title, writers)`` that match any song, once each."""
+    return confident_pairs(rows, catalog_prepared, min_score).select("title", "writers").distinct()
 
 
 def clean_export_rows(assets: DataFrame) -> DataFrame:

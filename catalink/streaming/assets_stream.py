@@ -6,13 +6,18 @@ writes results through ``foreachBatch`` into versioned tables keyed by the
 micro-batch id, so a restarted query resumes where it stopped and a
 replayed batch changes nothing.
 
+A micro-batch takes files up to a size, not a number of files, because each one
+meets the whole catalog. It writes only the rows that it adds or replaces, and
+reading a table keeps the current row of each key. So neither the tables nor any
+state in memory is gone through again for every micro-batch.
+
 * :func:`stream_asset_scoring` keeps the scored same-title pairs equal to
   the batch job over all rows seen.
-* :func:`stream_confident_by_month` keeps per-month counts of export lines
-  with a confident match; repeated lines are dropped by Spark's streaming
-  deduplication on ``row_index`` (no watermark, so no late line is lost).
-* :func:`stream_latest_claims` keeps, per asset, its latest line (Spark's
-  streaming max per asset) and the songs that line confidently matches.
+* :func:`stream_confident_by_month` keeps which export lines have a confident
+  match, by ``row_index``, and counts them per month; a repeated line counts
+  once, and no late line is lost.
+* :func:`stream_latest_claims` keeps, per asset, its latest line and the songs
+  that line confidently matches.
 """
 
 from __future__ import annotations
@@ -21,15 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.clean import credit_light, title_light
-from catalink.functions.score import add_token_set_score, credit_tokens
-from catalink.operators.joins import skew_safe_join
 from catalink.plans.linkage import MIN_SCORE
-from catalink.plans.reports import confident_keys
+from catalink.plans.reports import confident_keys, confident_pairs
+from catalink.sources.csv_io import stage_table
 from catalink.streaming.exact_merge import ExactLinkageTable, stage_prepared_catalog
 from catalink.streaming.versioned import VersionedTable
 
-MONTH_SCHEMA = "month string, n_rows bigint, n_matched bigint"
+LINE_SCHEMA = "row_index bigint, month string, matched boolean"
 CLAIM_SCHEMA = "asset_id string, row_index bigint, exported_at timestamp, song_ids array<string>"
+#: Size of the files that one micro-batch takes together.
+BATCH_BYTES = 1 << 30
 
 
 def utc_month(ts: str) -> F.Column:
@@ -47,21 +53,14 @@ def _run(stream_writer, checkpoint: str, available_now: bool):
     return q
 
 
-def _stage_batch(batch: DataFrame, root: str, v: int) -> DataFrame:
-    """Store one micro-batch once and read it back, so the batch plan (and
-    any streaming state behind it) runs a single time however many steps
-    use it."""
-    path = f"{root}/incoming/v={v:012d}"
-    batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.parquet(path)
-
-
-def _source(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def _source(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
+    """The files of ``source_dir``, in micro-batches of ``BATCH_BYTES`` or of a number of files."""
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(schema).options(**size).parquet(source_dir)
 
 
 def stream_asset_scoring(spark: SparkSession, source_dir: str, schema, catalog: DataFrame, root: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> DataFrame:
+                         files_per_batch: int | None = None, available_now: bool = True) -> DataFrame:
     """Score streamed asset rows against the static catalog; returns the
     current match table (equal to the batch job over all rows seen)."""
     table = ExactLinkageTable(spark, f"{root}/table", catalog)
@@ -75,44 +74,34 @@ def stream_asset_scoring(spark: SparkSession, source_dir: str, schema, catalog:
 
 
 def stream_confident_by_month(spark: SparkSession, source_dir: str, schema, catalog: DataFrame, root: str,
-                              files_per_batch: int = 1, available_now: bool = True,
+                              files_per_batch: int | None = None, available_now: bool = True,
                               min_score: int = MIN_SCORE) -> DataFrame:
     """Running per-UTC-month counts of distinct export lines and of those with
     a confident catalog match."""
     cat = stage_prepared_catalog(catalog, f"{root}/catalog")
-    counts = VersionedTable(spark, f"{root}/counts", MONTH_SCHEMA)
+    lines = VersionedTable(spark, f"{root}/lines", LINE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         v = batch_id + 1
-        if counts.is_committed(v):
+        if lines.is_committed(v):
             return
-        staged = _stage_batch(batch, root, v)
-        rows = staged.select(
+        rows = batch.select(
             "row_index", utc_month("exported_at").alias("month"),
             title_light("title").alias("title"), credit_light("writers").alias("writers"),
         )
-        hits = confident_keys(rows, cat, min_score).withColumn("_hit", F.lit(1))
-        per = (
-            rows.groupBy("month", "title", "writers").agg(F.count(F.lit(1)).alias("n"))
-            .join(hits, ["title", "writers"], "left")
-            .groupBy("month")
-            .agg(F.sum("n").alias("n_rows"), F.sum(F.when(F.col("_hit") == 1, F.col("n")).otherwise(0)).alias("n_matched"))
-        )
-        old = counts.read(counts.latest_before(v))
-        merged = old.unionByName(per).groupBy("month").agg(
-            F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("n_matched").cast("bigint").alias("n_matched")
-        )
-        counts.write(merged, v)
-        counts.commit(v, f"batch={batch_id}")
+        hits = confident_keys(rows, cat, min_score).withColumn("matched", F.lit(True))
+        lines.write(rows.join(hits, ["title", "writers"], "left").select("row_index", "month", F.coalesce("matched", F.lit(False)).alias("matched")), v)
+        lines.commit(v, f"batch={batch_id}")
 
     src = _source(spark, source_dir, schema, files_per_batch)
-    src = src.filter(F.col("asset_id").isNotNull() & title_light("title").isNotNull()).dropDuplicates(["row_index"])
+    src = src.filter(F.col("asset_id").isNotNull() & title_light("title").isNotNull())
     _run(src.writeStream.foreachBatch(merge), f"{root}/_progress", available_now)
-    return counts.read()
+    return lines.read_all().dropDuplicates(["row_index"]).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("matched").alias("n_matched"))
 
 
 def stream_latest_claims(spark: SparkSession, source_dir: str, schema, catalog: DataFrame, root: str,
-                         files_per_batch: int = 1, available_now: bool = True,
+                         files_per_batch: int | None = None, available_now: bool = True,
                          min_score: int = MIN_SCORE) -> DataFrame:
     """Per asset id, its latest export line and the sorted song ids that line
     confidently matches; upserted per micro-batch."""
@@ -123,25 +112,18 @@ def stream_latest_claims(spark: SparkSession, source_dir: str, schema, catalog:
         v = batch_id + 1
         if claims.is_committed(v):
             return
-        staged = _stage_batch(batch, root, v)
-        latest = staged.select("asset_id", "_l.row_index", "_l.exported_at",
-                              title_light("_l.title").alias("title"), credit_light("_l.writers").alias("writers"))
-        keyed = latest.filter(F.col("writers").isNotNull() & F.col("title").isNotNull())
-        c = cat.filter(F.col("composer").isNotNull()).withColumn("_tc", credit_tokens("composer"))
-        pairs = skew_safe_join(c.select("song_id", "title", "_tc"),
-                               keyed.select("asset_id", "title", credit_tokens("writers").alias("_tw")), ["title"])
-        scored = add_token_set_score(pairs, "_tc", "_tw", "_s").filter(F.col("_s") >= min_score)
-        songs = scored.groupBy("asset_id").agg(F.array_sort(F.collect_set("song_id")).alias("song_ids"))
-        fresh = latest.join(songs, "asset_id", "left").select(
+        latest = batch.groupBy("asset_id").agg(F.max(F.struct("exported_at", "row_index", "title", "writers")).alias("_l"))
+        latest = stage_table(latest.select("asset_id", "_l.row_index", "_l.exported_at", title_light("_l.title").alias("title"),
+                                           credit_light("_l.writers").alias("writers")), f"{root}/latest/v={v:012d}")
+        songs = confident_pairs(latest, cat, min_score).groupBy("title", "writers").agg(F.array_sort(F.collect_set("song_id")).alias("song_ids"))
+        claims.write(latest.join(songs, ["title", "writers"], "left").select(
             "asset_id", "row_index", "exported_at",
             F.coalesce(F.col("song_ids"), F.array().cast("array<string>")).alias("song_ids"),
-        )
-        old = claims.read(claims.latest_before(v))
-        kept = old.join(fresh.select("asset_id"), "asset_id", "left_anti")
-        claims.write(kept.unionByName(fresh), v)
+        ), v)
         claims.commit(v, f"batch={batch_id}")
 
     src = _source(spark, source_dir, schema, files_per_batch).filter(F.col("asset_id").isNotNull())
-    agg = src.groupBy("asset_id").agg(F.max(F.struct("exported_at", "row_index", "title", "writers")).alias("_l"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_progress", available_now)
-    return claims.read()
+    _run(src.writeStream.foreachBatch(merge), f"{root}/_progress", available_now)
+    # an asset's row is replaced only by a later line
+    current = claims.read_all().groupBy("asset_id").agg(F.max(F.struct("exported_at", "row_index", "song_ids")).alias("_l"))
+    return current.select("asset_id", "_l.row_index", "_l.exported_at", "_l.song_ids")

@@ -1,7 +1,9 @@
+from datetime import datetime
+
 from catalink.functions.clean import credit_light, title_light
 from catalink.operators.prepare import prepare_catalog
 from catalink.plans import incremental, linkage
-from catalink.sources.tables import read_assets, read_catalog, read_table
+from catalink.sources.tables import list_names, read_assets, read_catalog, read_table
 from catalink.streaming import assets_stream
 from catalink.streaming.exact_merge import ExactLinkageTable
 from helpers import rows_of, token_set_score
@@ -73,3 +75,20 @@ def test_stream_latest_claims_keeps_latest_rows(spark, sf0001, workdir):
     cleaned = latest.select("asset_id", title_light("title").alias("title"), credit_light("writers").alias("writers")).collect()
     want = {a.asset_id: sorted(s.song_id for s in songs if s.title == a.title and a.writers and token_set_score(s.composer, a.writers) >= linkage.MIN_SCORE) for a in cleaned}
     assert {r.asset_id: r.song_ids for r in out.collect()} == want and any(want.values())
+
+
+def _assets(spark, rows):
+    return spark.createDataFrame([(i, a, t, w, datetime(2024, 1 + i, 3)) for i, a, t, w in rows], "row_index long, asset_id string, title string, writers string, exported_at timestamp")
+
+
+SONGS = [("s1", "Blue Moon", "ADA OKAFOR"), ("s2", "Blue Moon", "Boris Petrov"), ("s3", "Red Sun", "Ada Okafor")]
+
+
+def test_month_counts_take_many_files_in_one_micro_batch(spark, workdir):
+    catalog = spark.createDataFrame(SONGS, "song_id string, title string, composer string")
+    for i in range(3):
+        rows = _assets(spark, [(i, f"a{i}", "blue moon", "Ada Okafor"), (0, "a0", "blue moon", "Ada Okafor")])
+        rows.coalesce(1).write.mode("append").parquet(f"{workdir}/source")
+    out = assets_stream.stream_confident_by_month(spark, f"{workdir}/source", rows.schema, catalog, f"{workdir}/job")
+    assert rows_of(out) == [("2024-01", 1, 1), ("2024-02", 1, 1), ("2024-03", 1, 1)]
+    assert [n for n in list_names(spark, f"{workdir}/job/_progress/commits") if n.isdigit()] == ["0"]
