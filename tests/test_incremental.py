@@ -92,3 +92,15 @@ def test_month_counts_take_many_files_in_one_micro_batch(spark, workdir):
     out = assets_stream.stream_confident_by_month(spark, f"{workdir}/source", rows.schema, catalog, f"{workdir}/job")
     assert rows_of(out) == [("2024-01", 1, 1), ("2024-02", 1, 1), ("2024-03", 1, 1)]
     assert [n for n in list_names(spark, f"{workdir}/job/_progress/commits") if n.isdigit()] == ["0"]
+
+
+def test_latest_claims_write_only_assets_of_the_micro_batch(spark, workdir):
+    catalog = spark.createDataFrame(SONGS, "song_id string, title string, composer string")
+    deliveries = [[(1, "a1", "Blue Moon", "Ada Okafor"), (2, "a2", "Red Sun", "Ada Okafor")], [(3, "a1", "Blue Moon", "Boris Petrov"), (0, "a2", "Blue Moon", "Ada Okafor")],
+                  [(4, "a3", "Red Sun", None)]]
+    for rows in deliveries:
+        _assets(spark, rows).coalesce(1).write.mode("append").parquet(f"{workdir}/source")
+        out = assets_stream.stream_latest_claims(spark, f"{workdir}/source", _assets(spark, rows).schema, catalog, f"{workdir}/job")
+    assert {r.asset_id: (r.row_index, r.song_ids) for r in out.collect()} == {"a1": (3, ["s2"]), "a2": (2, ["s3"]), "a3": (4, [])}
+    stored = [spark.read.parquet(f"{workdir}/job/claims/v={v:012d}").count() for v in (1, 2, 3)]
+    assert stored == [2, 2, 1]
