@@ -1,12 +1,12 @@
 """Incremental exact-title linkage: merge new asset rows into a standing
 match table that always equals the batch job over all rows seen so far.
 
-State is one row per light-clean ``(title, writers)`` group holding its
-smallest asset id. A batch of asset rows only touches the groups it
-contains: a group whose survivor changes (new group, or a smaller id)
-drops its old pairs and gets its pairs re-scored against the static,
-prepared catalog. Re-applying a batch is a no-op, because the minimum is
-idempotent and committed versions are never rewritten.
+A batch of asset rows is scored against the static, prepared catalog, and its
+pairs are all that it writes. Of a light-clean ``(title, writers)`` that several
+batches hold, each has the same songs and scores, so reading the table only
+has to keep the smallest asset id. No earlier pair is read or written again when
+a batch arrives, and a batch that is applied again changes nothing, because
+committed versions are never rewritten.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import SCORED_COLUMNS, score_exact_pairs
+from catalink.sources.csv_io import stage_table
 from catalink.sources.tables import path_exists
 from catalink.streaming.versioned import VersionedTable
 
-GROUP_SCHEMA = "title string, writers string, asset_id string, changed boolean"
 MATCH_SCHEMA = "song_id string, asset_id string, title string, composer string, writers string, score int"
 CATALOG_SCHEMA = "song_id string, title string, composer string"
 
@@ -32,14 +32,6 @@ def stage_prepared_catalog(catalog: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
 
 
-def _null_safe(a: DataFrame, b: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 class ExactLinkageTable:
     """A standing exact-title match table under ``root``."""
 
@@ -47,7 +39,6 @@ class ExactLinkageTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = stage_prepared_catalog(catalog, f"{self.root}/catalog")
-        self.groups = VersionedTable(spark, f"{self.root}/asset_groups", GROUP_SCHEMA)
         self.matches = VersionedTable(spark, f"{self.root}/matches", MATCH_SCHEMA)
 
     def done(self) -> list[int]:
@@ -59,26 +50,13 @@ class ExactLinkageTable:
         ``version``. Returns False when that version was already committed."""
         if self.matches.is_committed(version):
             return False
-        prev = self.matches.latest_before(version)
-        old = self.groups.read(prev).select("title", "writers", F.col("asset_id").alias("_old"))
         batch = prepare_assets(asset_rows.select("asset_id", "title", "writers"), "light")
-        b = batch.select(F.col("title").alias("_bt"), F.col("writers").alias("_bw"), F.col("asset_id").alias("_new"))
-        cond = old["title"].eqNullSafe(b["_bt"]) & old["writers"].eqNullSafe(b["_bw"])
-        merged = old.join(b, cond, "full_outer").select(
-            F.coalesce("title", "_bt").alias("title"),
-            F.when(F.col("title").isNull(), F.col("_bw")).otherwise(F.col("writers")).alias("writers"),
-            F.least("_old", "_new").alias("asset_id"),
-            F.coalesce(F.col("_old").isNull() | (F.col("_new") < F.col("_old")), F.lit(False)).alias("changed"),
-        )
-        self.groups.write(merged, version)
-        groups = self.groups.read(version)
-        changed = groups.filter("changed").select("asset_id", "title", "writers")
-        fresh = score_exact_pairs(self.catalog, changed)
-        kept = self.matches.read(prev)
-        kept = kept.join(changed, _null_safe(kept, changed, ["title", "writers"]), "left_anti")
-        self.matches.write(kept.select(*SCORED_COLUMNS).unionByName(fresh.select(*SCORED_COLUMNS)), version)
+        batch = stage_table(batch, f"{self.root}/batches/v={version:012d}")
+        self.matches.write(score_exact_pairs(self.catalog, batch), version)
         self.matches.commit(version, note)
         return True
 
     def read(self) -> DataFrame:
-        return self.matches.read()
+        """One row for each song and ``(title, writers)``, with the smallest asset id seen."""
+        pairs = self.matches.read_all().groupBy("song_id", "title", "composer", "writers", "score").agg(F.min("asset_id").alias("asset_id"))
+        return pairs.select(*SCORED_COLUMNS)

@@ -104,3 +104,12 @@ def test_latest_claims_write_only_assets_of_the_micro_batch(spark, workdir):
     assert {r.asset_id: (r.row_index, r.song_ids) for r in out.collect()} == {"a1": (3, ["s2"]), "a2": (2, ["s3"]), "a3": (4, [])}
     stored = [spark.read.parquet(f"{workdir}/job/claims/v={v:012d}").count() for v in (1, 2, 3)]
     assert stored == [2, 2, 1]
+
+
+def test_merged_batches_write_only_their_own_pairs(spark, workdir):
+    table = ExactLinkageTable(spark, workdir, spark.createDataFrame(SONGS, "song_id string, title string, composer string"))
+    for v, rows in enumerate([[(1, "a5", "Blue Moon", None)], [(2, "a7", "Red Sun", "Ada Okafor")], [(3, "a2", "Blue Moon", None)]], 1):
+        assert table.apply(_assets(spark, rows), v)
+    assert rows_of(table.read().select("song_id", "asset_id", "score")) == rows_of(
+        spark.createDataFrame([("s1", "a2", None), ("s2", "a2", None), ("s3", "a7", 100)], "song_id string, asset_id string, score int"))
+    assert [table.matches.read(v).count() for v in (1, 2, 3)] == [2, 1, 2]
