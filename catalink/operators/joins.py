@@ -24,18 +24,21 @@ adaptive execution coalesce it by input bytes would leave the work to a few
 tasks.
 
 ``edit_distance_join`` returns every pair of strings within ``k`` edits
-without comparing all pairs. It uses the partition filter of Pass-Join (Li,
-Deng, Wang and Feng, PVLDB 2011): cut each left string into k+1 segments; if
-two strings are within k edits, one segment appears intact in the other at a
-position bounded by the segment number and the length difference. Segments
-become equi-join keys, so Spark plans a hash join instead of the nested loop
-a ``levenshtein(...) < k`` join condition produces. Each pair is emitted once
-(only through its first matching segment), then verified with the native
-bounded ``levenshtein``.
+without comparing all pairs. It extends the partition filter of Pass-Join (Li,
+Deng, Wang and Feng, PVLDB 2011): cut each left string into k+2 segments; if
+two strings are within k edits, two segments appear intact in the other, at
+positions bounded by the edits before, between and after them. Both segments
+together are an equi-join key, so Spark plans a hash join instead of the nested
+loop a ``levenshtein(...) < k`` join condition produces. One segment would be a
+single word of a title, which ever more titles share as a catalog grows; two
+are half of a title. Pairs that meet are verified with the native bounded
+``levenshtein``, and those that met by several keys are returned once.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,68 +124,50 @@ def skew_safe_join(
     return small_side.join(large_side, keys, "inner").drop("_bucket")
 
 
-def _segment_bounds(i: str, length: str, k: int) -> tuple[str, str]:
-    """SQL for the start and length of segment ``i`` of a string of ``length``."""
-    parts = k + 1
-    start = f"(({i} * {length}) div {parts})"
-    seg_len = f"(((({i} + 1) * {length}) div {parts}) - {start})"
-    return start, seg_len
+def intact_segments(k: int) -> list[tuple[int, int, int, int, int]]:
+    """Where two of a string's ``k + 2`` segments can stand after ``k`` edits:
+    ``(i, j, shift of i, shift of j, growth of the string)``.
 
+    However the edits fall on the segments, two stay intact. For each way to
+    spread them, the two are chosen that add the fewest places.
+    """
+    found = set()
+    for edits in product(range(k + 1), repeat=k + 2):
+        if sum(edits) != k:  # fewer edits leave the same segments intact
+            continue
+        choices = []
+        for i, j in combinations([s for s, n in enumerate(edits) if n == 0], 2):
+            before, between, after = (range(-n, n + 1) for n in (sum(edits[:i]), sum(edits[i:j]), sum(edits[j:])))
+            choices.append({(i, j, x, x + y, x + y + z) for x, y, z in product(before, between, after)})
+        found |= min(choices, key=lambda places: len(places - found))
+    return sorted(found)
 
-def _shift_ok(shift: str, i: str, left_len: str, right_len: str, k: int) -> str:
-    """SQL: may segment ``i`` of the left string sit at offset ``shift`` in the right one."""
-    start, seg_len = _segment_bounds(i, left_len, k)
-    d = f"({right_len} - {left_len})"
-    return (
-        f"({shift} >= greatest(-{i}, {d} - ({k} - {i})) AND {shift} <= least({i}, {d} + ({k} - {i}))"
-        f" AND {start} + {shift} >= 0 AND {start} + {shift} + {seg_len} <= {right_len})"
-    )
 
+def _segment_pair_key(col: str, k: int) -> F.Column:
+    """Hash of segments ``_i`` and ``_j`` of a string of length ``_len``, read from ``col`` at their shifts.
+    Strings that only share a hash are told apart later."""
+    segment = lambda i, shift: f"substring({col}, {i} * _len div {k + 2} + {shift} + 1, ({i} + 1) * _len div {k + 2} - {i} * _len div {k + 2})"
+    return F.expr(f"xxhash64(_len, _i, _j, {segment('_i', '_x')}, {segment('_j', '_y')})")
 
-def left_segment_keys(strings: DataFrame, col: str, k: int) -> DataFrame:
-    """``(col, _len, _seg_no, _seg)``: the k+1 segments of each left string."""
-    start, seg_len = _segment_bounds("i", "_len", k)
-    keys = F.expr(
-        f"transform(sequence(0, {k}), i -> named_struct('_seg_no', i, '_seg', substring({col}, {start} + 1, {seg_len})))"
-    )
-    return (
-        strings.select(col, F.char_length(col).alias("_len"))
-        .select(col, "_len", F.explode(keys).alias("_k"))
-        .select(col, "_len", "_k._seg_no", "_k._seg")
-    )
 
+def _places(rows: list[tuple[int, ...]]) -> F.Column:
+    return F.expr("inline(array(" + ", ".join("named_struct('_i', {}, '_j', {}, '_x', {}, '_y', {}, '_d', {})".format(*r) for r in rows) + "))")
 
-def right_probe_keys(strings: DataFrame, col: str, k: int, shorter: bool = False) -> DataFrame:
-    """``(col, _len, _seg_no, _seg)``: every segment of a left string of length
-    ``_len`` that the right string could contain while within k edits. With
-    ``shorter`` only left strings that are no longer than the right one."""
-    longest = "_n" if shorter else f"_n + {k}"
-    start, seg_len = _segment_bounds("i", "L", k)
-    ok = _shift_ok("s", "i", "L", "_n", k)
-    keys = F.expr(
-        f"""array_distinct(flatten(flatten(
-          transform(sequence(greatest(_n - {k}, 0), {longest}), L ->
-            transform(sequence(0, {k}), i ->
-              transform(filter(sequence(-{k}, {k}), s -> {ok}),
-                s -> named_struct('_len', L, '_seg_no', i,
-                                  '_seg', substring({col}, {start} + s + 1, {seg_len}))))))))"""
-    )
-    return (
-        strings.select(col, F.char_length(col).alias("_n"))
-        .select(col, F.explode(keys).alias("_k"))
-        .select(col, "_k._len", "_k._seg_no", "_k._seg")
-    )
 
+def left_segment_keys(strings: DataFrame, col: str, k: int) -> DataFrame:
+    """``(col, _key)``: pairs of segments of each left string."""
+    pairs = sorted({(i, j, 0, 0, 0) for i, j, *_ in intact_segments(k)})
+    return strings.select(col, F.char_length(col).alias("_len"), _places(pairs)).select(col, _segment_pair_key(col, k).alias("_key"))
 
-def _first_matching_segment(left: str, right: str, k: int) -> F.Column:
-    """True when no segment before ``_seg_no`` also matches (so each pair
-    survives exactly once)."""
-    start, seg_len = _segment_bounds("j", "_len", k)
-    ok = _shift_ok("t", "j", "_len", f"char_length({right})", k)
-    return F.expr(
-        f"""NOT exists(sequence(0, {k}), j -> j < _seg_no AND exists(sequence(-{k}, {k}), t ->
-              {ok} AND substring({right}, {start} + t + 1, {seg_len}) = substring({left}, {start} + 1, {seg_len})))"""
-    )
+
+def right_probe_keys(strings: DataFrame, col: str, k: int, shorter: bool = False) -> DataFrame:
+    """``(col, _key)``: every pair of segments of a left string that the right string
+    could contain while within k edits. With ``shorter`` only of left strings that
+    are no longer than the right one."""
+    places = [p for p in intact_segments(k) if p[-1] >= 0 or not shorter]
+    inside = f"_len >= 0 AND _i * _len div {k + 2} + _x >= 0 AND _j * _len div {k + 2} + _y >= 0 AND (_j + 1) * _len div {k + 2} + _y <= _len + _d"
+    keys = strings.select(col, _places(places)).withColumn("_len", F.char_length(col) - F.col("_d")).where(inside)
+    return keys.select(col, _segment_pair_key(col, k).alias("_key"))
 
 
 def _spread_strings(strings: DataFrame, col: str) -> DataFrame:
@@ -193,9 +178,8 @@ def _spread_strings(strings: DataFrame, col: str) -> DataFrame:
 
 def _within(candidates: DataFrame, left_col: str, right_col: str, k: int, distance_col: str) -> DataFrame:
     """Each candidate pair once, if it is within ``k`` edits, with its distance."""
-    once = candidates.filter(_first_matching_segment(left_col, right_col, k))
     dist = F.levenshtein(F.col(left_col), F.col(right_col), k)
-    return once.select(left_col, right_col, dist.alias(distance_col)).filter(F.col(distance_col) >= 0)
+    return candidates.select(left_col, right_col, dist.alias(distance_col)).filter(F.col(distance_col) >= 0).distinct()
 
 
 def edit_distance_join(
@@ -219,7 +203,7 @@ def edit_distance_join(
         raise ValueError("left_col and right_col must differ")
     lkeys = left_segment_keys(_spread_strings(left, left_col), left_col, k)
     rkeys = right_probe_keys(_spread_strings(right, right_col), right_col, k)
-    cand = skew_safe_join(lkeys, rkeys, ["_len", "_seg_no", "_seg"], hot_pairs=hot_pairs)
+    cand = skew_safe_join(lkeys, rkeys, ["_key"], hot_pairs=hot_pairs)
     return _within(cand, left_col, right_col, k, distance_col)
 
 
@@ -235,6 +219,6 @@ def edit_distance_self_join(strings: DataFrame, col: str, other_col: str, max_di
     distinct = _spread_strings(strings, col)
     lkeys = left_segment_keys(distinct, col, k)
     rkeys = right_probe_keys(distinct.withColumnRenamed(col, other_col), other_col, k, shorter=True)
-    cand = skew_safe_join(lkeys, rkeys, ["_len", "_seg_no", "_seg"], hot_pairs=hot_pairs)
+    cand = skew_safe_join(lkeys, rkeys, ["_key"], hot_pairs=hot_pairs)
     cand = cand.filter((F.char_length(col) < F.char_length(other_col)) | (F.col(col) < F.col(other_col)))
     return _within(cand, col, other_col, k, distance_col)

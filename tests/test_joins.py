@@ -142,3 +142,14 @@ def test_best_fuzzy_asset_per_song_equals_python_choice(spark, sf0001):
     got = best_fuzzy_asset_per_song(fuzzy).select("song_id", "asset_id", "title_distance", "score", "n_candidates")
     assert expected
     assert rows_of(got) == expected
+
+
+def test_titles_that_share_one_word_do_not_meet(spark):
+    from catalink.operators.joins import left_segment_keys, right_probe_keys
+
+    rnd = random.Random(3)
+    titles = ["GOLDEN " + "".join(rnd.choice("abcdefghijklmnop") for _ in range(11)) for _ in range(200)]
+    left = left_segment_keys(spark.createDataFrame([(t,) for t in titles], "l string"), "l", 2)
+    right = right_probe_keys(spark.createDataFrame([(t,) for t in titles], "r string"), "r", 2)
+    met = left.join(right, [c for c in left.columns if c != "l"]).select("l", "r").distinct()
+    assert len(titles) <= met.count() < 2 * len(titles)
