@@ -11,6 +11,11 @@ Everything except one LCS length is native Spark: tokenising, set algebra and
 the two ratios involving I (I is a prefix of X and Y, so their LCS is len(I)).
 For ratio(X, Y) the shared prefix "I " contributes its length and only the two
 remainders go to the Arrow-batched LCS helper.
+
+Where only high scores matter, ``agreeing`` first compares outlines: a few numbers
+for each credit that say how many of each letter it has. Credits whose letters
+differ too much can't reach the score, so of the many pairs under a common title
+few are scored.
 """
 
 from __future__ import annotations
@@ -91,3 +96,44 @@ def add_token_set_score(df, a: str, b: str, out: str = "score"):
     )
     null_input = F.col(a).isNull() | F.col(b).isNull()
     return staged.select(*[F.col(c) for c in cols], _score_from_parts(null_input).alias(out))
+
+
+#: Letters in groups of nine, with up to seven of each letter counted: 63 bits.
+_LETTERS, _MOST = ("eaiontrsl", "hudcmygbp", "kfvwzjxq"), 7
+
+
+def add_credit(df, credit: str, out: str):
+    """``df`` with the tokens of column ``credit`` as ``out`` and what
+    :func:`agreeing` compares first as ``<out>_outline``.
+
+    An outline holds the length of the joined tokens, one bit for each token's
+    hash, and the counts of letters, each as a row of bits.
+    """
+    joined, hashes = f"{out}_joined", f"aggregate({out}, 0L, (bits, t) -> bits | shiftleft(1L, CAST(pmod(xxhash64(t), 64) AS INT)))"
+    counts = [
+        " + ".join(f"(shiftleft(1L, least({_MOST}, length({joined}) - length(replace({joined}, '{c}', '')))) - 1) * {1 << _MOST * i}L" for i, c in enumerate(letters))
+        for letters in _LETTERS]
+    outline = F.expr(f"array(CAST(length({joined}) AS BIGINT), {hashes}, {', '.join(counts)})")
+    tokens = df.withColumn(out, credit_tokens(credit))
+    return tokens.withColumn(joined, F.array_join(out, " ")).withColumn(f"{out}_outline", outline).drop(joined)
+
+
+def _may_reach(a: str, b: str, min_score: int) -> Column:
+    """False only if the token-set score of ``a`` and ``b`` is below ``min_score``.
+
+    Each letter that only one credit has is an edit, which bounds the ratio of the
+    whole credits. The ratios to the shared tokens are exact.
+    """
+    x, y = f"{a}_outline", f"{b}_outline"
+    edits = " + ".join(f"bit_count({x}[{i}] ^ {y}[{i}])" for i in range(2, 2 + len(_LETTERS)))
+    shared = f"length(array_join(array_intersect({a}, {b}), ' '))"
+    return F.expr(
+        f"200 * ({edits}) <= {201 - 2 * min_score} * ({x}[0] + {y}[0]) OR (({x}[1] & {y}[1]) <> 0"
+        f" AND 400 * {shared} >= {2 * min_score - 1} * ({shared} + least({x}[0], {y}[0])))")
+
+
+def agreeing(df, a: str, b: str, min_score: int, out: str = "score"):
+    """The rows of ``df`` whose token-set score is at least ``min_score``, with the
+    score as ``out``. ``a`` and ``b`` come from :func:`add_credit` and are dropped."""
+    near = df.where(_may_reach(a, b, min_score)).drop(f"{a}_outline", f"{b}_outline")
+    return add_token_set_score(near, a, b, out).where(F.col(out) >= min_score).drop(a, b)

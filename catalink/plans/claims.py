@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.clean import credit_light, title_light
-from catalink.functions.score import add_token_set_score, credit_tokens
+from catalink.functions.score import add_credit, add_token_set_score, agreeing, credit_tokens
 from catalink.operators.joins import skew_safe_join
 from catalink.operators.prepare import prepare_catalog
 from catalink.plans.linkage import MIN_SCORE
@@ -36,10 +36,9 @@ def clean_latest_assets(assets: DataFrame) -> DataFrame:
 def _agreeing(songs: DataFrame, assets: DataFrame, min_score: int) -> DataFrame:
     """``(asset_id, song_id, score)`` with equal titles and credits that score at least ``min_score``."""
     keys = assets.where("title IS NOT NULL AND writers IS NOT NULL").select("title", "writers").distinct()
-    songs = songs.where("composer IS NOT NULL").select("song_id", "title", credit_tokens("composer").alias("_tc"))
-    pairs = skew_safe_join(songs, keys.withColumn("_tw", credit_tokens("writers")), ["title"])
-    scored = add_token_set_score(pairs, "_tc", "_tw").where(F.col("score") >= min_score)
-    scored = stage_table(scored.select("title", "writers", "song_id", "score"), fresh_dir(assets.sparkSession, "agreeing-credits"))
+    songs = add_credit(songs.where("composer IS NOT NULL").select("song_id", "title", "composer"), "composer", "_tc")
+    pairs = skew_safe_join(songs, add_credit(keys, "writers", "_tw"), ["title"])
+    scored = stage_table(agreeing(pairs, "_tc", "_tw", min_score).select("title", "writers", "song_id", "score"), fresh_dir(assets.sparkSession, "agreeing-credits"))
     return skew_safe_join(scored, assets, ["title", "writers"]).select("asset_id", "song_id", "score")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.functions.score import add_token_set_score, credit_tokens
+from catalink.functions.score import add_credit, add_token_set_score, agreeing, credit_tokens
 from catalink.operators.joins import edit_distance_join, edit_distance_self_join, skew_safe_join
 from catalink.operators.prepare import prepared_sides
 from catalink.plans.linkage import MIN_SCORE, exact_title_pairs, score_exact_pairs, select_confident
@@ -31,11 +31,10 @@ def title_pairs(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_dis
     return edit_distance_join(left, right, "title", "asset_title", max_distance, "title_distance", hot_pairs)
 
 
-def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
-                     max_name_distance: int | None = None, hot_pairs: int | None = None) -> DataFrame:
-    """Song and asset rows whose titles are within ``max_distance`` edits,
-    with the credit edit distance; optionally only close credits. The prepared
-    sides are read several times."""
+def close_title_sides(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
+                      hot_pairs: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Songs with each ``asset_title`` within ``max_distance`` edits of theirs, and
+    assets by ``asset_title``, to be joined by it. The prepared sides are read several times."""
     # each join reads its inputs twice, to count hot keys and to join, so they are staged
     spark = catalog_prepared.sparkSession
     tp = stage_table(title_pairs(catalog_prepared, assets_prepared, max_distance, hot_pairs), fresh_dir(spark, "title-pairs"))
@@ -45,8 +44,14 @@ def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, ma
     # on to credit scoring, so they are spread over the shuffle partitions.
     songs = skew_safe_join(tp, catalog_prepared, ["title"], hot_pairs=hot_pairs, spread=False)
     songs = stage_table(songs, fresh_dir(spark, "songs-with-titles"))
-    assets = assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
-    rows = skew_safe_join(songs, assets, ["asset_title"], hot_pairs=hot_pairs)
+    return songs, assets_prepared.select("asset_id", F.col("title").alias("asset_title"), "writers")
+
+
+def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
+                     max_name_distance: int | None = None, hot_pairs: int | None = None) -> DataFrame:
+    """Song and asset rows whose titles are within ``max_distance`` edits,
+    with the credit edit distance; optionally only close credits."""
+    rows = skew_safe_join(*close_title_sides(catalog_prepared, assets_prepared, max_distance, hot_pairs), ["asset_title"], hot_pairs=hot_pairs)
     out = rows.select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers",
         F.col("title_distance").cast("int"),
@@ -63,14 +68,14 @@ def match_fuzzy_title(catalog: DataFrame, assets: DataFrame, max_distance: int =
     return fuzzy_title_rows(*prepared_sides(catalog, assets, "full"), max_distance, max_name_distance)
 
 
-def with_token_score(fuzzy: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
-    """Fuzzy-title rows whose credits reach ``min_score`` by token-set score."""
-    tokens = fuzzy.withColumn("_tc", credit_tokens("composer")).withColumn("_tw", credit_tokens("writers"))
-    return (
-        add_token_set_score(tokens, "_tc", "_tw")
-        .filter(F.col("score") >= min_score)
-        .select("song_id", "asset_id", "title", "asset_title", "composer", "writers", "title_distance", "score")
-    )
+def fuzzy_title_token_score(catalog_prepared: DataFrame, assets_prepared: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
+                            min_score: int = MIN_SCORE) -> DataFrame:
+    """Song and asset rows whose titles are within ``max_distance`` edits and whose
+    credits reach ``min_score`` by token-set score."""
+    songs, assets = close_title_sides(catalog_prepared, assets_prepared, max_distance)
+    rows = skew_safe_join(add_credit(songs, "composer", "_tc"), add_credit(assets, "writers", "_tw"), ["asset_title"])
+    return agreeing(rows, "_tc", "_tw", min_score).select(
+        "song_id", "asset_id", "title", "asset_title", "composer", "writers", F.col("title_distance").cast("int"), "score")
 
 
 def fuzzy_title_summary(fuzzy: DataFrame, close_distance: int = CLOSE_NAME_DISTANCE,
@@ -165,7 +170,7 @@ def run_match_fuzzy_close_names(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_fuzzy_title_token_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_token_score(run_match_fuzzy_title(spark, base_dir))
+    return fuzzy_title_token_score(*prepared_sides(read_catalog(spark, base_dir), read_assets(spark, base_dir), "full"))
 
 
 def run_fuzzy_title_summary(spark: SparkSession, base_dir: str) -> DataFrame:

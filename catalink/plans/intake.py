@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalink.functions.clean import blank_to_null, credit_full, title_full, trim_spaces
 from catalink.operators.prepare import prepare_catalog
 from catalink.plans.files import catalog_rows, parsed_records, quarantine
-from catalink.plans.fuzzy import MAX_TITLE_DISTANCE, fuzzy_title_rows, with_token_score
+from catalink.plans.fuzzy import MAX_TITLE_DISTANCE, fuzzy_title_token_score
 from catalink.plans.linkage import MIN_SCORE
 from catalink.sources.csv_io import stage_table
 from catalink.sources.tables import fresh_dir, read_table
@@ -40,7 +40,7 @@ def recognise_songs(delivered: DataFrame, catalog: DataFrame, max_distance: int
     unknown = songs.where(complete & F.col("by_id").isNull() & F.col("by_code").isNull() & F.col("composer").isNotNull())
     works = stage_table(unknown.groupBy("title", "composer").agg(F.min("song_id").alias("song_id")), fresh_dir(spark, "unknown-works"))
     known = prepare_catalog(catalog, "full").select(F.col("song_id").alias("asset_id"), "title", F.col("composer").alias("writers"))
-    similar = with_token_score(fuzzy_title_rows(works, stage_table(known, fresh_dir(spark, "known-works")), max_distance), min_score)
+    similar = fuzzy_title_token_score(works, stage_table(known, fresh_dir(spark, "known-works")), max_distance, min_score)
     by_work = similar.groupBy("title", "composer").agg(F.min("asset_id").alias("by_work"))
 
     found = songs.join(by_work, ["title", "composer"], "left")

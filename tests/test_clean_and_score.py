@@ -1,10 +1,13 @@
+import random
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from catalink.functions.clean import credit_full, credit_light, title_full, title_light
 from catalink.functions.lcs import lcs_length
-from catalink.functions.score import add_token_set_score, credit_tokens
+from catalink.functions.score import _may_reach, add_credit, add_token_set_score, agreeing, credit_tokens
 from helpers import lcs_dp
 from helpers import token_set_score as ref_score
 
@@ -89,6 +92,24 @@ def test_token_set_score_matches_reference(spark, pairs):
         assert row.s == row.r
 
 
+@pytest.mark.parametrize("least", [0, 50, 85])
+def test_agreeing_loses_no_pair(spark, least):
+    rng = random.Random(7)
+    text = lambda: "".join(rng.choices("aaaaeb é_z", k=rng.randrange(24)))
+    pairs = [(text(), text()) for _ in range(600)] + [c[:2] for c in SCORE_CASES]
+    df = spark.createDataFrame([*pairs, (None, "ADA")], "a string, b string")
+    got = agreeing(add_credit(add_credit(df, "a", "ta"), "b", "tb"), "ta", "tb", least).collect()
+    want = [(a, b, ref_score(a, b)) for a, b in pairs]
+    assert sorted(map(tuple, got)) == sorted(r for r in want if r[2] >= least)
+
+
+def test_agreeing_scores_few_pairs(spark):
+    """Credits with different letters are told apart without the longest common subsequence."""
+    df = spark.createDataFrame([("ADA OKAFOR", "BORIS LINDQVIST"), ("ADA OKAFOR", "A. OKAFOR")], "a string, b string")
+    near = add_credit(add_credit(df, "a", "ta"), "b", "tb").where(_may_reach("ta", "tb", 85))
+    assert [r.b for r in near.collect()] == ["A. OKAFOR"]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="abcd ", max_size=30), st.text(alphabet="abcd ", max_size=30))
 def test_lcs_bit_parallel(a, b):
