@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.clean import credit_light, title_light
-from catalink.functions.score import add_token_set_score, credit_tokens
+from catalink.functions.score import add_credit, agreeing
 from catalink.operators.joins import skew_safe_join
 from catalink.operators.prepare import prepare_assets, prepare_catalog
 from catalink.plans.linkage import MIN_SCORE, OUTCOMES, match_scored, select_confident, with_outcome
@@ -110,9 +110,9 @@ def confident_pairs(rows: DataFrame, catalog_prepared: DataFrame, min_score: int
     Distinct keys are scored, not rows, so repeated export lines cost nothing.
     """
     keys = rows.filter(F.col("writers").isNotNull()).select("title", "writers").distinct()
-    cat = catalog_prepared.filter(F.col("composer").isNotNull()).withColumn("_tc", credit_tokens("composer"))
-    pairs = skew_safe_join(cat, keys.withColumn("_tw", credit_tokens("writers")), ["title"])
-    return add_token_set_score(pairs, "_tc", "_tw", "_s").filter(F.col("_s") >= min_score).select("title", "writers", "song_id")
+    cat = add_credit(catalog_prepared.filter(F.col("composer").isNotNull()), "composer", "_tc")
+    pairs = skew_safe_join(cat, add_credit(keys, "writers", "_tw"), ["title"])
+    return agreeing(pairs, "_tc", "_tw", min_score).select("title", "writers", "song_id")
 
 
 def confident_keys(rows: DataFrame, catalog_prepared: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
