@@ -52,14 +52,13 @@ def fuzzy_title_rows(catalog_prepared: DataFrame, assets_prepared: DataFrame, ma
     """Song and asset rows whose titles are within ``max_distance`` edits,
     with the credit edit distance; optionally only close credits."""
     rows = skew_safe_join(*close_title_sides(catalog_prepared, assets_prepared, max_distance, hot_pairs), ["asset_title"], hot_pairs=hot_pairs)
+    # with a threshold, the distance of other credits is given up early and is -1
+    distance = F.levenshtein("composer", "writers", max_name_distance)
     out = rows.select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers",
-        F.col("title_distance").cast("int"),
-        F.levenshtein("composer", "writers").alias("name_distance"),
+        F.col("title_distance").cast("int"), distance.alias("name_distance"),
     )
-    if max_name_distance is not None:
-        out = out.filter(F.col("name_distance") <= max_name_distance)
-    return out
+    return out if max_name_distance is None else out.filter(F.col("name_distance") >= 0)
 
 
 def match_fuzzy_title(catalog: DataFrame, assets: DataFrame, max_distance: int = MAX_TITLE_DISTANCE,
