@@ -81,7 +81,7 @@ def fuzzy_title_summary(fuzzy: DataFrame, close_distance: int = CLOSE_NAME_DISTA
                         max_distance: int = MAX_TITLE_DISTANCE) -> DataFrame:
     """Pairs, songs and assets per title distance and credit closeness."""
     spark = fuzzy.sparkSession
-    close = F.col("name_distance") <= close_distance
+    close = F.levenshtein("composer", "writers", close_distance) >= 0
     agg = fuzzy.groupBy("title_distance", close.alias("close")).agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_distinct("song_id").alias("n_songs"),
