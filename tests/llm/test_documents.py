@@ -135,14 +135,16 @@ def test_language_model_equals_counting_all_trigrams(spark, docs, nothing, monke
     rows = [(x.doc_id, x.text, x.part % 3 != 0) for x in docs.collect()] + [(100 + k, t, k % 4 != 0) for k, t in enumerate(texts)] + [(None, texts[0], None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(3)
     want = sorted((str(d), bool(t), *x) for (d, _, t), x in zip(rows, trigram_scores([x[1:] for x in rows]), strict=True))
-    for most in (ngram_trie.CLASS_TOKENS, 400):  # with the second, the most frequent words are learned in classes
+    scores = []
+    for most in (ngram_trie.CLASS_TOKENS, 400, 60):  # with 400 the most frequent words are dealt into classes, with 60 also pairs
         monkeypatch.setattr(ngram_trie, "CLASS_TOKENS", most)
         got = sorted((str(x.doc_id), *tuple(x)[1:]) for x in ngram_trie.score_texts(table).collect())
         assert len(got) == len(want)
         for g, w in zip(got, want, strict=True):
             assert g[:5] == w[:5] and g[5] == pytest.approx(w[5], rel=1e-5)
-            # chances are rounded in steps of 1/16; classes know less each
-            assert abs(g[6] - w[6]) <= (0.15 if most > 400 else 0.6) * (2 + w[2])
+            assert abs(g[6] - w[6]) <= 0.15 * (2 + w[2])  # chances are rounded in steps of 1/16
+        scores = scores or [g[6] for g in got]
+        assert [g[6] for g in got] == pytest.approx(scores, rel=1e-5, abs=1e-5)
         held_out = [(g[5], g[6]) for g in got if not g[1]]
         assert sum(s for _, s in held_out) > sum(b for b, _ in held_out)
     assert ngram_trie.score_texts(nothing.selectExpr("doc_id", "text", "true AS training")).count() == 0
