@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from catalink.functions.score import credit_tokens
 from catalink.operators.components import connected_components
-from catalink.operators.overlap import jaccard_join
+from catalink.operators.overlap import _meeting_keys, jaccard_join
 from catalink.plans import approx, clusters, linkage, reviews
 from helpers import duck, tokens
 
@@ -93,6 +93,22 @@ def test_jaccard_join_is_exact(spark):
     assert got == exp
 
 
+def test_jaccard_join_at_thresholds_where_one_token_is_enough(spark):
+    rnd = random.Random(6)
+    sets = sorted({tuple(sorted(rnd.sample("abcdefgh", rnd.randint(1, 6)))) for _ in range(70)})
+    l, r = (spark.createDataFrame([("".join(s), list(s)) for s in sets], f"{c} string, t array<string>") for c in "ab")
+    for threshold, least in ((0.3, (3, 10)), (0.5, (1, 2)), (1.0, (1, 1))):
+        got = sorted((x.a, x.b) for x in jaccard_join(l, r, "a", "b", "t", "t", threshold).collect())
+        assert got == [(a, b) for a in map("".join, sets) for b in map("".join, sets) if len({*a} & {*b}) * least[1] >= len({*a} | {*b}) * least[0]]
+
+
+def test_sets_that_share_one_common_token_do_not_meet(spark):
+    sets = [(f"{k}", ["ada", *sorted(f"{w}{k % 40 * (w + 1)}" for w in range(3))]) for k in range(40)]
+    table = spark.createDataFrame(sets, "a string, t array<string>").selectExpr("a", "transform(t, x -> struct(1L, x)) AS _toks", "4 AS _size", "2 AS _prefix", "slice(transform(t, x -> struct(1L, x)), 1, 2) AS _first")
+    keys = table.select("a", _meeting_keys(4, 5).alias("_k"))
+    assert keys.count() == keys.select("_k").distinct().count() == len(sets)
+
+
 def test_approx_distinct_within_five_percent(spark, sf001):
     est = {(r.side, r.field): r.estimate for r in approx.run_approx_distinct_titles(spark, sf001).collect()}
     exact = duck(sf001, """
