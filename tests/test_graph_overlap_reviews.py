@@ -76,6 +76,15 @@ def test_credit_variant_clusters_match_union_find(spark, sf001):
     assert all(r.n_variants == sizes[r.canonical] for r in out)
 
 
+def test_components_pass_numbers_between_rounds_not_names(spark, monkeypatch):
+    edges = spark.createDataFrame([(f"credit é {k:03}", f"credit é {k // 2:03}") for k in range(60)] + [("alone", "alone"), ("Zoe", None)], "src string, dst string")
+    kept, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, *args: (kept.append(dict(df.dtypes)), checkpoint(df, *args))[1])
+    got = {(r.node, r.component) for r in connected_components(edges).collect()}
+    assert got == {(f"credit é {k:03}", "credit é 000") for k in range(60)} | {("alone", "alone")}
+    assert len(kept) > 4 and all("string" not in types.values() for types in kept[2:])
+
+
 def test_jaccard_join_is_exact(spark):
     rnd = random.Random(5)
     words = ["ada", "okafor", "boris", "petrov", "zoe", "abara", "x", "y"]
