@@ -15,7 +15,9 @@ to the a buckets of theirs, so every (small, large) pair meets in exactly one
 bucket. The split a:b follows the side sizes to keep the copies small.
 
 Counting runs at once and reads both inputs one more time than the join itself
-does. Hand the join staged tables if its inputs are costly to compute.
+does. Hand the join staged tables if its inputs are costly to compute, or rows to count
+instead (``counted``): a share of both sides also shows which keys are hot. The counts
+only decide how work is split, never which rows are joined.
 
 The join's shuffle uses an explicit partition count (the session's
 ``spark.sql.shuffle.partitions`` unless given): its inputs are often small in
@@ -47,6 +49,8 @@ from catalink.sources.tables import fresh_dir
 
 #: Fair shares of work for each shuffle partition.
 SHARES_PER_PARTITION = 4
+#: Of so many strings, one is asked for its keys to find hot ones.
+STRINGS_PER_COUNTED = 16
 
 
 def shuffle_partitions(spark) -> int:
@@ -54,10 +58,11 @@ def shuffle_partitions(spark) -> int:
 
 
 def hot_key_grid(small: DataFrame, large: DataFrame, on: list[str], hot_pairs: int | None = None,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, all_rows: bool = True) -> DataFrame:
     """``(*on, _a, _b)`` for hot keys: the large side is cut into ``_a`` groups
     and the small side into ``_b``; both are 0 for a key that one side lacks.
-    ``hot_pairs`` sets the pairs of a bucket instead of the fair share."""
+    ``hot_pairs`` sets the pairs of a bucket instead of the fair share. Unless these are
+    ``all_rows``, a side may hold keys that it lacks here, so none is 0."""
     m = small.groupBy(*on).agg(F.count(F.lit(1)).alias("_m"))
     n = large.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     keys = m.join(n, on, "full").na.fill(0, ["_m", "_n"]).withColumn("_pairs", F.col("_m").cast("double") * F.col("_n"))
@@ -66,6 +71,8 @@ def hot_key_grid(small: DataFrame, large: DataFrame, on: list[str], hot_pairs: i
     keys = stage_table(keys, fresh_dir(small.sparkSession, "key-counts"))
     total = keys.agg(*[F.sum(c).alias(c) for c in measures]).first()
     share = {c: max((total[c] or 0) / shares, 1.0) for c in measures}
+    if not all_rows:
+        keys = keys.withColumns({c: F.greatest(F.col(c), F.lit(1)) for c in measures})
     weight = F.greatest(*[F.col(c) / share[c] for c in measures])
     if hot_pairs:
         weight = F.col("_pairs") / hot_pairs
@@ -93,6 +100,7 @@ def skew_safe_join(
     hot_pairs: int | None = None,
     num_partitions: int | None = None,
     spread: bool = True,
+    counted: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``small`` and ``large`` on the columns ``on``.
 
@@ -100,12 +108,13 @@ def skew_safe_join(
     grid of buckets. With ``spread`` the join shuffles both sides into
     ``num_partitions`` (default: the session's shuffle partitions), for joins
     whose output feeds heavy per-row work; without it adaptive execution picks
-    the strategy and may broadcast a side that turns out small.
+    the strategy and may broadcast a side that turns out small. ``counted`` are
+    rows of ``small`` and ``large`` to find hot keys by, instead of all.
     """
     parts = num_partitions or shuffle_partitions(small.sparkSession)
     small, large = small.dropna(subset=on), large.dropna(subset=on)
     # at most a few rows for each partition; read now, so that plans of nested joins stay small
-    grid = hot_key_grid(small, large, on, hot_pairs, parts)
+    grid = hot_key_grid(*(counted or (small, large)), on, hot_pairs, parts, all_rows=counted is None)
     hot = F.broadcast(small.sparkSession.createDataFrame(grid.collect(), grid.schema))
     a, b = F.coalesce(F.col("_a"), F.lit(1)), F.coalesce(F.col("_b"), F.lit(1))
     # large row in group g goes to buckets g*b .. g*b + b-1
@@ -121,6 +130,8 @@ def skew_safe_join(
     keys = on + ["_bucket"]
     if spread:
         small_side, large_side = small_side.repartition(parts, *keys), large_side.repartition(parts, *keys)
+    if counted:  # many rows with few partners: hashing the small side saves sorting both
+        small_side = small_side.hint("shuffle_hash")
     return small_side.join(large_side, keys, "inner").drop("_bucket")
 
 
@@ -171,9 +182,18 @@ def right_probe_keys(strings: DataFrame, col: str, k: int, shorter: bool = False
 
 
 def _spread_strings(strings: DataFrame, col: str) -> DataFrame:
-    """Distinct strings. Each expands into many keys and checks, work that is large next
-    to the strings' bytes, so they are spread over the shuffle partitions."""
-    return strings.select(col).where(F.col(col).isNotNull()).distinct().repartition(shuffle_partitions(strings.sparkSession))
+    """Distinct strings, stored since they are read twice. Each expands into many keys and
+    checks, work that is large next to the strings' bytes, so they are spread over the
+    shuffle partitions."""
+    spark = strings.sparkSession
+    distinct = strings.select(col).where(F.col(col).isNotNull()).distinct().repartition(shuffle_partitions(spark))
+    return stage_table(distinct, fresh_dir(spark, "distinct-strings"))
+
+
+def _join_keys(lkeys: DataFrame, rkeys: DataFrame, left_col: str, right_col: str, hot_pairs: int | None) -> DataFrame:
+    """Strings that meet by a key. Computing all keys only to count them would take as long as the join."""
+    some = [keys.where(F.pmod(F.xxhash64(c), F.lit(STRINGS_PER_COUNTED)) == 0) for keys, c in ((lkeys, left_col), (rkeys, right_col))]
+    return skew_safe_join(lkeys, rkeys, ["_key"], hot_pairs=hot_pairs, counted=None if hot_pairs else tuple(some))
 
 
 def _within(candidates: DataFrame, left_col: str, right_col: str, k: int, distance_col: str) -> DataFrame:
@@ -203,7 +223,7 @@ def edit_distance_join(
         raise ValueError("left_col and right_col must differ")
     lkeys = left_segment_keys(_spread_strings(left, left_col), left_col, k)
     rkeys = right_probe_keys(_spread_strings(right, right_col), right_col, k)
-    cand = skew_safe_join(lkeys, rkeys, ["_key"], hot_pairs=hot_pairs)
+    cand = _join_keys(lkeys, rkeys, left_col, right_col, hot_pairs)
     return _within(cand, left_col, right_col, k, distance_col)
 
 
@@ -219,6 +239,6 @@ def edit_distance_self_join(strings: DataFrame, col: str, other_col: str, max_di
     distinct = _spread_strings(strings, col)
     lkeys = left_segment_keys(distinct, col, k)
     rkeys = right_probe_keys(distinct.withColumnRenamed(col, other_col), other_col, k, shorter=True)
-    cand = skew_safe_join(lkeys, rkeys, ["_key"], hot_pairs=hot_pairs)
+    cand = _join_keys(lkeys, rkeys, col, other_col, hot_pairs)
     cand = cand.filter((F.char_length(col) < F.char_length(other_col)) | (F.col(col) < F.col(other_col)))
     return _within(cand, col, other_col, k, distance_col)

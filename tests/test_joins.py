@@ -153,3 +153,23 @@ def test_titles_that_share_one_word_do_not_meet(spark):
     right = right_probe_keys(spark.createDataFrame([(t,) for t in titles], "r string"), "r", 2)
     met = left.join(right, [c for c in left.columns if c != "l"]).select("l", "r").distinct()
     assert len(titles) <= met.count() < 2 * len(titles)
+
+
+def test_rows_that_were_not_counted_still_meet(spark):
+    small = spark.createDataFrame([("a", i) for i in range(300)] + [("b", 1), ("c", 2)], "k string, s int")
+    large = spark.createDataFrame([("a", i) for i in range(40)] + [("b", i) for i in range(900)], "k string, v int")
+    plain = rows_of(small.join(large, "k"))
+    for counted in ((small.limit(0), large), (small, large.limit(0)), (small.where("s = 1"), large.where("v = 1")), (small, large)):
+        assert rows_of(skew_safe_join(small, large, ["k"], counted=counted)) == plain
+
+
+def test_few_strings_are_asked_for_hot_keys(spark, monkeypatch):
+    from catalink.operators import joins
+
+    counted, grid = [], joins.hot_key_grid
+    monkeypatch.setattr(joins, "hot_key_grid", lambda small, large, *args, **more: counted.extend([small, large]) or grid(small, large, *args, **more))
+    titles = spark.range(2000).selectExpr("concat('TITLE NUMBER ', id * 7919) AS l")
+    other = titles.selectExpr("concat(l, 'X') AS r")
+    found = joins.edit_distance_join(titles, other, "l", "r", 1)
+    assert found.where("r = concat(l, 'X')").count() == 2000
+    assert all(0 < side.select(c).distinct().count() < 400 for side, c in zip(counted, "lr", strict=True))
